@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelscope.functions import list_items, parse_int, round_half_up
 from reelscope.operators.relational import conditional_share, unpivot_metrics
@@ -153,7 +154,7 @@ def title_market_reach(cat: Catalog) -> DataFrame:
                  F.count_distinct("ordering").alias("akaRows")))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfkc(s: pd.Series) -> pd.Series:
     """Unicode NFKC normal form, applied to Arrow batches (Spark has no built-in)."""
     return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else v)
