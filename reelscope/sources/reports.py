@@ -7,10 +7,18 @@ from pyspark.sql import types as T
 
 
 def report_show(df: DataFrame, heading: str, n: int = 20) -> DataFrame:
-    """Print a heading and up to ``n`` untruncated rows; return the frame printed."""
+    """Print a heading and up to ``n`` untruncated rows; return the frame printed.
+
+    The report is first checkpointed (reliably, to the shared checkpoint
+    folder), so printing it and handing it on compute it only once.
+    """
+    from reelscope.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    saved = df.checkpoint(eager=True)
     print(f"=== {heading} ===")
-    df.show(n, truncate=False)
-    return df
+    saved.show(n, truncate=False)
+    return saved
 
 
 def report_csv(df: DataFrame, path: str) -> None:
