@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.plans import (
-    catalog_io, cleaning, directors, feed, genres, localization, quality, series)
+    catalog_io, cleaning, directors, feed, genres, localization, network, quality, series)
 from reelscope.session import scratch_path
+from reelscope.streaming import ratings as streaming
 from reelscope.sources.catalog import load_catalog, rating_feed
 from reelscope.sources.reports import report_show
 
@@ -342,3 +343,42 @@ def genre_trend_chart_series(spark: SparkSession, root: str) -> DataFrame:
     path = scratch_path(spark, "top_genre_trends")
     report_csv(genres.top_genre_trends(_cat(spark, root)), path)
     return catalog_io.genre_trend_chart_series(spark, path)
+
+
+# Collaboration graph.
+
+def director_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
+    return network.director_collaboration_components(_cat(spark, root))
+
+
+def crew_degrees_of_separation(spark: SparkSession, root: str) -> DataFrame:
+    return network.crew_degrees_of_separation(_cat(spark, root))
+
+
+def collaboration_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return network.collaboration_pagerank(_cat(spark, root))
+
+
+# Rating feed (streaming). Each job drains the feed available now, then
+# returns the table its sink maintains.
+
+def _run_stream(spark: SparkSession, root: str, name: str, start, read) -> DataFrame:
+    stream = streaming.feed_stream(spark, root, "rating_feed.parquet")
+    out, checkpoint = scratch_path(spark, f"{name}-out"), scratch_path(spark, f"{name}-checkpoint")
+    start(stream, out, checkpoint).awaitTermination()
+    return read(spark, out)
+
+
+def ratings_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+    return _run_stream(spark, root, "ratings_stream_latest", streaming.start_latest_snapshot_stream,
+                       streaming.read_latest_snapshots)
+
+
+def ratings_stream_weekly_votes(spark: SparkSession, root: str) -> DataFrame:
+    return _run_stream(spark, root, "ratings_stream_weekly_votes", streaming.start_weekly_votes_stream,
+                       streaming.read_weekly_votes)
+
+
+def ratings_stream_watermarked_daily(spark: SparkSession, root: str) -> DataFrame:
+    return _run_stream(spark, root, "ratings_stream_watermarked_daily",
+                       streaming.start_watermarked_daily_stream, streaming.read_watermarked_daily)
