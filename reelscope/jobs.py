@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.plans import (
-    catalog_io, cleaning, directors, feed, genres, localization, network, quality, series)
+    catalog_io, cleaning, directors, feed, genres, localization, model, network, quality, series)
 from reelscope.session import scratch_path
 from reelscope.streaming import ratings as streaming
 from reelscope.sources.catalog import load_catalog, rating_feed
@@ -382,3 +382,9 @@ def ratings_stream_weekly_votes(spark: SparkSession, root: str) -> DataFrame:
 def ratings_stream_watermarked_daily(spark: SparkSession, root: str) -> DataFrame:
     return _run_stream(spark, root, "ratings_stream_watermarked_daily",
                        streaming.start_watermarked_daily_stream, streaming.read_watermarked_daily)
+
+
+# Rating model.
+
+def rating_model_from_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return model.rating_model_from_metadata(_cat(spark, root))
