@@ -25,11 +25,19 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def dedup_feed(feed: DataFrame) -> DataFrame:
-    """One row per event: its first arrival (redeliveries only differ in ``receivedAt``)."""
+    """One row per event: the copy that arrived first, with its values as stored.
+
+    Exact redeliveries are first collapsed by a hash aggregate on all values;
+    the remaining variants of an event (rare) are then resolved by earliest
+    arrival with ``min_by``.
+    """
+    values = [c for c in FEED_COLUMNS if c != "receivedAt"]
+    collapsed = feed.groupBy(*values).agg(F.min("receivedAt").alias("receivedAt"))
     payload = F.struct(*[F.col(c) for c in FEED_COLUMNS if c != "eventId"])
-    return (feed.groupBy("eventId")
-                .agg(F.min_by(payload, "receivedAt").alias("_r"))
-                .select("eventId", *[F.col(f"_r.{c}").alias(c) for c in FEED_COLUMNS if c != "eventId"]))
+    return (collapsed.groupBy("eventId")
+                     .agg(F.min_by(payload, "receivedAt").alias("_r"))
+                     .select("eventId", *[F.col(f"_r.{c}").alias(c)
+                                          for c in FEED_COLUMNS if c != "eventId"]))
 
 
 def latest_feed_event(events: DataFrame) -> DataFrame:
@@ -77,23 +85,31 @@ def ratings_late_arrivals(feed: DataFrame, grace_days: int = 1) -> DataFrame:
 
 
 def feed_quality_daily(feed: DataFrame, grace_days: int = 1) -> DataFrame:
-    """Per UTC snapshot day: rows, events, redeliveries, late events, missing values, titles."""
-    per_event = (feed.groupBy("eventId")
+    """Per UTC snapshot day: rows, events, redeliveries, late events, missing values, titles.
+
+    Rows count toward the day of their own snapshot time. Everything is a
+    hash aggregate: per (day, event) first, then per day; distinct titles per
+    day come from a separate (day, title) aggregate joined on the day.
+    """
+    rows = feed.withColumn("day", utc_day("snapshotAt"))
+    late = F.col("firstArrival") >= F.col("snapshotAt") + F.make_dt_interval(F.lit(grace_days + 1))
+    per_event = (rows.groupBy("day", "eventId")
                  .agg(F.count(F.lit(1)).alias("copies"),
                       F.min("receivedAt").alias("firstArrival"),
-                      F.first("snapshotAt").alias("snapshotAt"),
-                      F.first("tconst").alias("tconst"),
+                      F.min("snapshotAt").alias("snapshotAt"),
                       F.max(F.col("averageRating").isNull().cast("int")).alias("nullRating"),
                       F.max(F.col("numVotes").isNull().cast("int")).alias("nullVotes")))
-    late = F.col("firstArrival") >= F.col("snapshotAt") + F.make_dt_interval(F.lit(grace_days + 1))
-    return (per_event.groupBy(utc_day("snapshotAt").alias("day"))
-            .agg(F.sum("copies").alias("rows"),
-                 F.count(F.lit(1)).alias("events"),
-                 (F.sum("copies") - F.count(F.lit(1))).alias("redeliveries"),
-                 F.count_if(late).alias("lateEvents"),
-                 F.sum("nullRating").cast("bigint").alias("nullRating"),
-                 F.sum("nullVotes").cast("bigint").alias("nullVotes"),
-                 F.count_distinct("tconst").alias("titles")))
+    per_day = (per_event.groupBy("day")
+               .agg(F.sum("copies").alias("rows"),
+                    F.count(F.lit(1)).alias("events"),
+                    (F.sum("copies") - F.count(F.lit(1))).alias("redeliveries"),
+                    F.count_if(late).alias("lateEvents"),
+                    F.sum("nullRating").cast("bigint").alias("nullRating"),
+                    F.sum("nullVotes").cast("bigint").alias("nullVotes")))
+    titles = (rows.select("day", "tconst").distinct()
+                  .groupBy("day").agg(F.count(F.lit(1)).alias("titles")))
+    return per_day.join(titles, "day").select("day", "rows", "events", "redeliveries", "lateEvents",
+                                              "nullRating", "nullVotes", "titles")
 
 
 def vote_velocity_top(feed: DataFrame, k: int = 20) -> DataFrame:

@@ -179,15 +179,21 @@ def aka_same_as_primary(cat: Catalog) -> DataFrame:
 
 
 def director_market_reach(cat: Catalog, min_movies: int = 5) -> DataFrame:
-    """For directors with enough movies: movies, localized movies and distinct markets."""
+    """For directors with enough movies: movies, localized movies and distinct markets.
+
+    Each count is a distinct count over (director, movie) or (director,
+    market) pairs, so no per-director list of markets is ever built.
+    """
     films = cat.title_basics.filter(F.col("titleType") == "movie").select("tconst")
-    pairs = films.join(director_credits(cat.title_crew), "tconst").select("tconst", "director")
+    pairs = films.join(director_credits(cat.title_crew), "tconst").select("tconst", "director").distinct()
     loc = _localized_rows(cat).select(F.col("titleId").alias("tconst"), "region").distinct()
-    per_movie = (loc.groupBy("tconst").agg(F.collect_set("region").alias("_regions")))
-    joined = pairs.distinct().join(per_movie, "tconst", "left")
-    return (joined.groupBy("director")
-            .agg(F.count(F.lit(1)).alias("movies"),
-                 F.count_if(F.col("_regions").isNotNull()).alias("localizedMovies"),
-                 F.size(F.array_distinct(F.flatten(F.collect_list(F.coalesce(
-                     "_regions", F.array().cast("array<string>")))))).cast("bigint").alias("markets"))
-            .filter(F.col("movies") >= min_movies))
+    movies_per = pairs.groupBy("director").agg(F.count(F.lit(1)).alias("movies"))
+    reach = (pairs.join(loc, "tconst")
+                  .groupBy("director")
+                  .agg(F.count_distinct("tconst").alias("localizedMovies"),
+                       F.count_distinct("region").alias("markets")))
+    return (movies_per.filter(F.col("movies") >= min_movies)
+                      .join(reach, "director", "left")
+                      .select("director", "movies",
+                              F.coalesce("localizedMovies", F.lit(0)).alias("localizedMovies"),
+                              F.coalesce("markets", F.lit(0)).alias("markets")))
