@@ -241,17 +241,16 @@ def stratified_title_sample(cat: Catalog, fraction: float = 0.01, seed: int = 42
 
 
 def approx_distinct_directors_by_genre(cat: Catalog, rsd: float = 0.02) -> DataFrame:
-    """Per genre item: exact distinct titles and approximate distinct directors (HyperLogLog++)."""
+    """Per genre item over titles joined to their director credits: exact distinct
+    titles and approximate distinct non-empty directors (HyperLogLog++).
+    """
     from reelscope.plans.cleaning import director_credits
 
     titles = (cat.title_basics.filter(F.col("genres").isNotNull())
               .select("tconst", "genres"))
-    credits = director_credits(cat.title_crew).filter(F.col("director") != "")
-    items = titles.select("tconst", F.explode(list_items("genres")).alias("genre"))
-    n_titles = items.groupBy("genre").agg(F.count_distinct("tconst").alias("titles"))
-    dirs = (titles.join(credits, "tconst")
-                  .select(F.explode(list_items("genres")).alias("genre"), "director")
-                  .groupBy("genre").agg(F.approx_count_distinct("director", rsd).alias("directorsApprox")))
-    return (n_titles.join(dirs, "genre", "left")
-                    .select("genre", "titles",
-                            F.coalesce("directorsApprox", F.lit(0)).cast("bigint").alias("directorsApprox")))
+    rows = (titles.join(director_credits(cat.title_crew), "tconst")
+                  .select("tconst", F.explode(list_items("genres")).alias("genre"), "director"))
+    return (rows.groupBy("genre")
+                .agg(F.count_distinct("tconst").alias("titles"),
+                     F.approx_count_distinct(F.when(F.col("director") != "", F.col("director")), rsd)
+                     .alias("directorsApprox")))
