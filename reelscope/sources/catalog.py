@@ -53,14 +53,18 @@ def raw_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -
     """One raw catalog table under ``root``, bound by name to its all-string schema.
 
     ``fmt='parquet'`` reads ``{root}/{name}.parquet``; ``fmt='tsv'`` reads the
-    public dump file name (``title.basics.tsv`` and so on) under ``root``.
+    public dump file name (``title.basics.tsv`` and so on) under ``root`` as
+    plain tab-separated text: no quoting, ``\\N`` as NULL, everything else
+    verbatim.
     """
     schema = RAW_SCHEMAS[name]
     root = root.rstrip("/")
     if fmt == "parquet":
         return bind_by_name(spark.read.parquet(f"{root}/{name}.parquet"), schema)
     if fmt == "tsv":
-        return tsv_scan(spark, f"{root}/{TSV_FILE_NAMES[name]}", schema)
+        from reelscope.sources.tsv import tsv_read_exact
+
+        return tsv_read_exact(spark, f"{root}/{TSV_FILE_NAMES[name]}", schema)
     raise ValueError(f"unknown catalog format {fmt!r}")
 
 
