@@ -58,3 +58,8 @@ def top_dense_ranks(df: DataFrame, value: str, ranks: int = 5) -> DataFrame:
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``; planned as a bounded top-k, not a full sort."""
     return df.orderBy(*order).limit(k)
+
+
+def chart_series(df: DataFrame, label: str, value: str) -> DataFrame:
+    """Ordered (label, value) pairs for a bar chart: value descending, label ascending."""
+    return df.select(label, value).orderBy(F.desc_nulls_last(value), F.asc(label))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -87,3 +87,58 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colum
 def unpivot_metrics(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Turn a one-row result into ``(metric, value)`` rows, one per column."""
     return df.unpivot([], list(cols), "metric", "value")
+
+
+def sql_over_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame:
+    """Register each frame as a temporary view under its keyword name, then run ``sql``.
+
+    Views store plans, not rows, so SQL and DataFrame code compose into one
+    optimised plan.
+    """
+    for name, frame in frames.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def join_group_support(df: DataFrame, key: str | Sequence[str], min_rows: int) -> DataFrame:
+    """Rows of the groups holding at least ``min_rows`` rows.
+
+    The group sizes are counted with a partial aggregate and applied by a
+    semi join, so the rows are never widened or duplicated.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    big = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_rows)
+    return df.join(big.select(*keys), keys, "left_semi")
+
+
+def join_above_mean(df: DataFrame, value: str, factor: float, digits: int = 9) -> DataFrame:
+    """Rows whose ``value`` is at least ``factor`` times the frame's own mean.
+
+    The mean is a one-row aggregate joined by broadcast; the threshold is
+    snapped to ``digits`` decimals so the comparison does not depend on
+    summation order.
+    """
+    mean = df.agg(F.avg(value).alias("_mean"))
+    threshold = (F.col("_mean") * F.lit(factor)).try_cast(f"decimal(20,{digits})").cast("double")
+    return join_scalar(df, mean).filter(F.col(value) >= threshold).drop("_mean")
+
+
+def mean_of_means(df: DataFrame, key: str | Sequence[str], period: str, value: str,
+                  alias: str = "meanOfMeans") -> DataFrame:
+    """Mean over periods of the per-period mean of ``value``: every period weighs the same."""
+    keys = [key] if isinstance(key, str) else list(key)
+    per_period = df.groupBy(*keys, period).agg(F.avg(value).alias("_m"))
+    return per_period.groupBy(*keys).agg(F.avg("_m").alias(alias))
+
+
+def explode_list(df: DataFrame, col: str, out: str, sep: str = ",") -> DataFrame:
+    """One row per item of a separated list column (items untrimmed, empties kept)."""
+    return df.withColumn(out, F.explode(F.split(F.col(col), sep)))
+
+
+def cast_numeric(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Parse text columns to ``int`` or ``double``; text that is not a plain number is NULL."""
+    from reelscope.functions import parse_double, parse_int
+
+    parsers = {"int": parse_int, "double": parse_double}
+    return df.withColumns({c: parsers[t](c) for c, t in types.items()})

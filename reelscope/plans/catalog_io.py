@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions import parse_double, parse_int
+from reelscope.operators.ranking import chart_series
 from reelscope.plans import directors, genres, localization, series
 from reelscope.plans.cleaning import director_credits
 from reelscope.plans.quality import column_profile
@@ -109,8 +110,8 @@ def catalog_reports_entry(spark: SparkSession, cat: Catalog, show_rows: int = 20
     """Print the four reports under their headings; return how many rows each showed."""
     shown = []
     for i, (heading, report) in enumerate(zip(REPORT_HEADINGS, four_reports(cat)), start=1):
-        report_show(report, heading, show_rows)
-        shown.append((i, heading, report.limit(show_rows).count()))
+        printed = report_show(report, heading, show_rows)
+        shown.append((i, heading, printed.limit(show_rows).count()))
     return spark.createDataFrame(shown, "ordinal int, heading string, rowsShown bigint")
 
 
@@ -141,7 +142,8 @@ def genre_trend_chart_series(spark: SparkSession, saved_report_a: str) -> DataFr
     Reads the saved report A (a ``k``-row file), so the global ordering window
     runs over at most ``k`` rows.
     """
-    df = report_scan(spark, saved_report_a, REPORT_SCHEMAS["top_genre_trends"])
+    pairs = chart_series(report_scan(spark, saved_report_a, REPORT_SCHEMAS["top_genre_trends"]),
+                         "genre", "bestIncrease")
     w = Window.orderBy(F.desc_nulls_last("bestIncrease"), F.asc("genre"))
-    return (df.select(F.row_number().over(w).alias("position"), "genre", "bestIncrease")
-              .orderBy("position"))
+    return (pairs.select(F.row_number().over(w).alias("position"), "genre", "bestIncrease")
+                 .orderBy("position"))

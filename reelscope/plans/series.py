@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions import (
-    default_if_null, parse_int, rate_per_period, round_half_up, snap, span_label, year_difference)
+    default_if_null, parse_int, rate_per_period, round_half_up, span_label, year_difference)
 from reelscope.operators.ranking import top_k
-from reelscope.operators.relational import global_avg, join_anti, join_scalar, latest_by_key
+from reelscope.operators.relational import (
+    global_avg, join_above_mean, join_anti, join_scalar, latest_by_key)
 from reelscope.plans.cleaning import clean_ratings
 from reelscope.sources.catalog import Catalog
 
@@ -65,12 +66,9 @@ def series_peers(profile: DataFrame, leaders: DataFrame, min_years: int = 3,
     is a one-row aggregate attached by a broadcast cross join.
     """
     remaining = join_anti(profile, F.broadcast(leaders.select("tconst").distinct()), "tconst")
-    baseline = global_avg(remaining, "averageRating", "_baseline")
-    threshold = snap(F.col("_baseline") * F.lit(factor))
-    return (join_scalar(remaining, baseline)
-            .filter((F.col("numYears") >= min_years) & (F.col("numVotes") >= min_votes)
-                    & (F.col("averageRating") >= threshold))
-            .select("tconst", "primaryTitle", "averageRating", "numVotes", "numYears"))
+    strong = join_above_mean(remaining, "averageRating", factor)
+    return (strong.filter((F.col("numYears") >= min_years) & (F.col("numVotes") >= min_votes))
+                  .select("tconst", "primaryTitle", "averageRating", "numVotes", "numYears"))
 
 
 def top_series_benchmark(cat: Catalog, as_of_year: int = 2024, min_years: int = 3,
