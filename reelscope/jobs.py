@@ -245,15 +245,8 @@ def catalog_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Split ratings into a clean table and a quarantine table, both written out."""
-    classified = quality.classify_ratings(_cat(spark, root).title_ratings)
-    out = scratch_path(spark, "quarantine_bad_ratings")
-    classified.write.mode("overwrite").partitionBy("reason").parquet(out)
-    valid = spark.read.parquet(out).filter("reason IS NULL")
-    bad = spark.read.parquet(out).filter("reason IS NOT NULL")
-    valid.drop("reason").write.mode("overwrite").parquet(f"{out}_clean")
-    bad.write.mode("overwrite").parquet(f"{out}_quarantine")
-    clean_back = spark.read.parquet(f"{out}_clean").selectExpr("*", "CAST(NULL AS STRING) AS reason")
-    return clean_back.unionByName(spark.read.parquet(f"{out}_quarantine"))
+    out = scratch_path(spark, "ratings")
+    return quality.quarantine_ratings(_cat(spark, root).title_ratings, f"{out}/clean", f"{out}/quarantine")
 
 
 def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:
