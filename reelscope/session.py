@@ -8,13 +8,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job here relies on. Adaptive execution re-plans joins and
-# coalesces shuffle partitions at run time and splits skewed join partitions;
-# UTC keeps day boundaries of the rating feed stable.
+# Settings the jobs are designed for. Adaptive execution re-plans joins from
+# measured sizes, splits skewed join partitions and coalesces small shuffle
+# partitions, so a high shuffle-partition count is safe for small inputs and
+# keeps partitions near the advisory size for large ones. Scans split files
+# into 256 MiB pieces. RocksDB keeps streaming state off the JVM heap. UTC
+# keeps the rating feed's day boundaries stable.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
