@@ -95,23 +95,32 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     ``nodes`` holds ``node``; ``links`` holds each undirected link once in
     each direction as ``src, dst``. Iterates until no score moves by more
     than ``tol``. Returns ``node, degree, score``; scores sum to 1.
+
+    Links are hash-partitioned by source and ranks by node with the same
+    partition count, and checkpoints keep that partitioning, so each round
+    joins ranks to links without moving the links; only the partially
+    aggregated contributions are shuffled.
     """
     spark = nodes.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     base = _save(nodes.select("node").distinct()
                  .join(degrees.withColumnRenamed("src", "node"), "node", "left")
-                 .select("node", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")))
+                 .select("node", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"))
+                 .repartition(parts, "node"))
     n = base.count()
     if n == 0:
         return spark.createDataFrame([], "node string, degree bigint, score double")
     links = _save(links.join(base.withColumnRenamed("node", "src"), "src")
-                       .select("src", "dst", (F.lit(1.0) / F.col("degree")).alias("w")))
+                       .select(F.col("src").alias("node"), "dst", (F.lit(1.0) / F.col("degree")).alias("w"))
+                       .repartition(parts, "node"))
     ranks = _save(base.withColumn("score", F.lit(1.0 / n)))
     for _ in range(max_iterations):
         dangling = ranks.filter(F.col("degree") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("dm"))
-        contrib = (links.join(ranks.select(F.col("node").alias("src"), "score"), "src")
-                        .groupBy("dst").agg(F.sum(F.col("score") * F.col("w")).alias("c")))
-        new = (ranks.join(contrib.withColumnRenamed("dst", "node"), "node", "left")
+        contrib = (links.join(ranks.select("node", "score"), "node")
+                        .groupBy(F.col("dst").alias("node"))
+                        .agg(F.sum(F.col("score") * F.col("w")).alias("c")))
+        new = (ranks.join(contrib, "node", "left")
                     .crossJoin(F.broadcast(dangling))
                     .select("node", "degree", F.col("score").alias("old"),
                             (F.lit((1.0 - damping) / n)
