@@ -245,8 +245,7 @@ def catalog_quality_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Split ratings into a clean table and a quarantine table, both written out."""
-    out = scratch_path(spark, "ratings")
-    return quality.quarantine_ratings(_cat(spark, root).title_ratings, f"{out}/clean", f"{out}/quarantine")
+    return quality.quarantine_ratings(_cat(spark, root).title_ratings, scratch_path(spark, "ratings"))
 
 
 def orphan_ratings(spark: SparkSession, root: str) -> DataFrame:

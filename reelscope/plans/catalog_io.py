@@ -16,6 +16,7 @@ from reelscope.operators.ranking import chart_series
 from reelscope.plans import directors, genres, localization, series
 from reelscope.plans.cleaning import director_credits
 from reelscope.plans.quality import column_profile
+from reelscope.session import claim_output_root
 from reelscope.sources.catalog import Catalog
 from reelscope.sources.reports import report_csv, report_scan, report_show
 from reelscope.sources.schemas import (
@@ -51,7 +52,7 @@ def catalog_ingest(spark: SparkSession, cat: Catalog, out_root: str) -> DataFram
 
     Returns rows read and written per table, counted from the written output.
     """
-    out_root = out_root.rstrip("/")
+    out_root = claim_output_root(spark, out_root)
     counts = None
     failures = None
     for name in CATALOG_TABLES:
@@ -76,12 +77,12 @@ def catalog_tsv_roundtrip(spark: SparkSession, cat: Catalog, out_root: str) -> D
     ``rowsChanged`` counts input rows with no identical row read back, as a
     multiset difference (``exceptAll``), so repeats must survive too.
     """
-    out_root = out_root.rstrip("/")
+    out_root = claim_output_root(spark, out_root)
     result = None
     for name in CATALOG_TABLES:
         schema = RAW_SCHEMAS[name]
         src = cat.tables()[name].select(*schema.names)
-        tsv_write(src, f"{out_root}/{name}")
+        tsv_write(src, f"{out_root}/{name}", overwrite=True)
         back = tsv_read_exact(spark, f"{out_root}/{name}", schema)
         changed = src.exceptAll(back).agg(F.count(F.lit(1)).alias("rowsChanged"))
         row = (src.agg(F.count(F.lit(1)).alias("rowsWritten"))
@@ -120,13 +121,13 @@ SAVED_REPORT_NAMES = ("top_genre_trends", "top_directors", "top_tv_series", "loc
 
 def report_export(spark: SparkSession, cat: Catalog, out_root: str) -> DataFrame:
     """Save the four reports as CSV with headers, then read each back typed."""
-    out_root = out_root.rstrip("/")
+    out_root = claim_output_root(spark, out_root)
     frames = [genres.top_genre_trends(cat), directors.top_directors(cat),
               series.top_series_benchmark(cat), localization.localization_metric_summary(cat)]
     result = None
     for name, df in zip(SAVED_REPORT_NAMES, frames):
         path = f"{out_root}/{name}"
-        report_csv(df, path)
+        report_csv(df, path, overwrite=True)
         header = ",".join(df.columns)
         written = (spark.read.text(path).filter(F.col("value") != header)
                    .agg(F.count(F.lit(1)).alias("rowsWritten")))

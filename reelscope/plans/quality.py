@@ -74,13 +74,17 @@ def classify_ratings(title_ratings: DataFrame) -> DataFrame:
                                 votes.alias("votes"), reason.alias("reason"))
 
 
-def quarantine_ratings(title_ratings: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write valid typed ratings to ``clean_path`` and failing rows, with their reason,
-    to ``quarantine_path`` (both overwritten); return every row as written."""
+def quarantine_ratings(title_ratings: DataFrame, out_root: str) -> DataFrame:
+    """Write valid typed ratings to ``<out_root>/clean`` and failing rows, with their
+    reason, to ``<out_root>/quarantine``; return every row as written."""
+    from reelscope.session import claim_output_root
+
+    spark = title_ratings.sparkSession
+    out_root = claim_output_root(spark, out_root)
+    clean_path, quarantine_path = f"{out_root}/clean", f"{out_root}/quarantine"
     classified = classify_ratings(title_ratings)
     classified.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
     classified.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
-    spark = title_ratings.sparkSession
     clean = spark.read.parquet(clean_path).withColumn("reason", F.lit(None).cast("string"))
     return clean.unionByName(spark.read.parquet(quarantine_path))
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.plans.catalog_io import typed_table
+from reelscope.session import claim_output_root
 from reelscope.sources.catalog import Catalog
 from reelscope.sources.schemas import RAW_SCHEMAS
 
@@ -62,7 +63,7 @@ def catalog_daily_refresh(spark: SparkSession, current: Catalog, dump: Catalog,
     Returns one row per table: inserted, updated, deleted and unchanged keys,
     and the rows of the refreshed table as written.
     """
-    out_root = out_root.rstrip("/")
+    out_root = claim_output_root(spark, out_root)
     summary = None
     for name, keys in REFRESH_KEYS.items():
         cols = RAW_SCHEMAS[name].names

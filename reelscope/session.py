@@ -81,3 +81,27 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+OUTPUT_MARKER = "_reelscope_output"
+
+
+def claim_output_root(spark: SparkSession, root: str) -> str:
+    """Make ``root`` a folder this library may replace output in, and return it.
+
+    A new or empty folder is claimed by writing a marker file into it. A
+    folder that already carries the marker was claimed by an earlier run, so
+    its sub-folders (this library's own outputs) may be overwritten on a
+    rerun. Any other non-empty folder is refused, so existing data that the
+    library did not write is never replaced.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    marker = jvm.org.apache.hadoop.fs.Path(path, OUTPUT_MARKER)
+    if fs.exists(path) and not fs.exists(marker) and len(fs.listStatus(path)) > 0:
+        raise FileExistsError(f"{root} holds data this library did not write; choose another folder")
+    if not fs.exists(marker):
+        fs.mkdirs(path)
+        fs.create(marker, True).close()
+    return root.rstrip("/")

@@ -21,13 +21,14 @@ def report_show(df: DataFrame, heading: str, n: int = 20) -> DataFrame:
     return saved
 
 
-def report_csv(df: DataFrame, path: str) -> None:
-    """Save a report as one CSV file with a header, replacing any earlier run.
+def report_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Save a report as one CSV file with a header.
 
     Reports are small by construction (top-k lists and one-row metrics), so a
-    single output file is written.
+    single output file is written. An existing ``path`` is replaced only with
+    ``overwrite=True`` (used for outputs under a folder this library claimed).
     """
-    (df.coalesce(1).write.mode("overwrite")
+    (df.coalesce(1).write.mode("overwrite" if overwrite else "errorifexists")
        .option("header", "true").option("emptyValue", "")
        .csv(path))
 

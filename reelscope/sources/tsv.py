@@ -17,14 +17,15 @@ from pyspark.sql import types as T
 NULL_MARK = "\\N"
 
 
-def tsv_write(df: DataFrame, path: str) -> None:
+def tsv_write(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write string columns as tab-separated text with a header line per file.
 
     Nothing is quoted, escaped or trimmed, NULL is written as ``\\N`` and an
     empty string as an empty field. Fields must not contain tabs or line
-    breaks, as in the public dumps.
+    breaks, as in the public dumps. An existing ``path`` is replaced only with
+    ``overwrite=True``.
     """
-    (df.write.mode("overwrite")
+    (df.write.mode("overwrite" if overwrite else "errorifexists")
        .option("header", "true").option("sep", "\t").option("nullValue", NULL_MARK)
        .option("emptyValue", "").option("quote", "").option("escape", "")
        .option("quoteAll", "false").option("escapeQuotes", "false")

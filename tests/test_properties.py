@@ -137,3 +137,18 @@ def test_duplicated_akas_leave_report_d_unchanged(spark, data_root):
     doubled = cat.replace(title_akas=cat.title_akas.unionAll(cat.title_akas))
     assert (localization.localization_share(cat).collect()
             == localization.localization_share(doubled).collect())
+
+
+def test_writers_refuse_folders_they_did_not_write(spark, data_root, tmp_path):
+    from reelscope.plans import catalog_io
+
+    # A made-up foreign file stands for data the library must not replace.
+    (tmp_path / "someone_elses.txt").write_text("keep me")
+    cat = load_catalog(spark, os.path.join(data_root, "sf0.001"))
+    with pytest.raises(FileExistsError):
+        catalog_io.catalog_ingest(spark, cat, str(tmp_path))
+    assert (tmp_path / "someone_elses.txt").read_text() == "keep me"
+    fresh = tmp_path / "out"
+    first = sorted(catalog_io.catalog_ingest(spark, cat, str(fresh)).collect())
+    again = sorted(catalog_io.catalog_ingest(spark, cat, str(fresh)).collect())
+    assert first == again
