@@ -303,11 +303,9 @@ def feed_heavy_titles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ratings_current_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Write the current ratings table (overwrite, so a rerun gives the same table)."""
-    current = feed.ratings_current(_cat(spark, root), rating_feed(spark, root))
-    out = scratch_path(spark, "ratings_current")
-    current.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Write the current ratings table (a rerun with the same feed gives the same table)."""
+    return feed.write_current_ratings(_cat(spark, root), rating_feed(spark, root),
+                                      scratch_path(spark, "ratings_current"))
 
 
 # Ingestion, export and report delivery.

@@ -156,7 +156,22 @@ def merge_current_ratings(base: DataFrame, feed_winners: DataFrame) -> DataFrame
                     F.when(F.col("_inFeed"), "feed").otherwise("base").alias("source"))
 
 
-def ratings_current(cat_ratings_source, feed: DataFrame) -> DataFrame:
+def ratings_current(cat, feed: DataFrame) -> DataFrame:
     """Current rating and votes per title: the latest feed event, else the best base row."""
-    base = best_rating_per_title(cat_ratings_source)
+    base = best_rating_per_title(cat)
     return merge_current_ratings(base, latest_feed_event(dedup_feed(feed)))
+
+
+def write_current_ratings(cat, feed: DataFrame, out_root: str) -> DataFrame:
+    """Write the current ratings table to ``<out_root>/current`` and return it as written.
+
+    The table is recomputed from the base ratings and the whole feed, so
+    rerunning with the same feed (for example after a failed run) writes the
+    same table: no event is lost or applied twice.
+    """
+    from reelscope.session import claim_output_root
+
+    spark = feed.sparkSession
+    path = f"{claim_output_root(spark, out_root)}/current"
+    ratings_current(cat, feed).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

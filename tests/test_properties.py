@@ -152,3 +152,14 @@ def test_writers_refuse_folders_they_did_not_write(spark, data_root, tmp_path):
     first = sorted(catalog_io.catalog_ingest(spark, cat, str(fresh)).collect())
     again = sorted(catalog_io.catalog_ingest(spark, cat, str(fresh)).collect())
     assert first == again
+
+
+def test_current_ratings_rerun_gives_the_same_table(spark, data_root, tmp_path):
+    from reelscope.plans import feed
+    from reelscope.sources.catalog import rating_feed
+
+    folder = os.path.join(data_root, "sf0.01")
+    cat, events = load_catalog(spark, folder), rating_feed(spark, folder)
+    first = sorted(feed.write_current_ratings(cat, events, str(tmp_path)).collect())
+    second = sorted(feed.write_current_ratings(cat, events, str(tmp_path)).collect())
+    assert first == second and len({r["tconst"] for r in first}) == len(first)
