@@ -73,9 +73,9 @@ def director_stats_by_person(cat: Catalog, min_votes: int = 1000, older_than: in
                              min_films: int = 10) -> DataFrame:
     """Prolific directors grouped by person key, with distinct titles and career span."""
     rows = director_movies(cat, min_votes, older_than)
-    return (rows.groupBy("director")
-                .agg(F.first("primaryName").alias("primaryName"),
-                     F.count(F.lit(1)).alias("filmCount"),
+    # A person key has one name, so grouping by both keeps one row per key.
+    return (rows.groupBy("director", "primaryName")
+                .agg(F.count(F.lit(1)).alias("filmCount"),
                      F.count_distinct("tconst").alias("distinctTitles"),
                      round_half_up(F.avg("averageRating")).alias("avgRating"),
                      F.min("startYear").alias("firstYear"),

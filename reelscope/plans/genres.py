@@ -232,11 +232,13 @@ def stratified_title_sample(cat: Catalog, fraction: float = 0.01, seed: int = 42
          / F.lit(float(1 << 53)))
     scored = tb.withColumn("_u", u)
     chosen = scored.filter(F.col("_u") < fraction).drop("_u")
-    cols = ["tconst", "titleType", "primaryTitle", "startYear", "genres"]
-    first_per_type = (scored.groupBy("titleType")
-                      .agg(F.min_by(F.struct(*cols), "_u").alias("_row"), F.min("_u").alias("_m"))
-                      .filter(F.col("_m") >= fraction)
-                      .select(*[F.col(f"_row.{c}").alias(c) for c in cols]))
+    # Per type, the smallest number (a hash aggregate); types whose smallest
+    # number missed the fraction keep that one row.
+    lowest = (scored.groupBy(F.col("titleType").alias("_type")).agg(F.min("_u").alias("_m"))
+                    .filter(F.col("_m") >= fraction))
+    first_per_type = (scored.join(lowest, F.col("titleType").eqNullSafe(F.col("_type")))
+                            .filter(F.col("_u") == F.col("_m"))
+                            .select("tconst", "titleType", "primaryTitle", "startYear", "genres"))
     return chosen.unionByName(first_per_type)
 
 

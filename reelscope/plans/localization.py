@@ -117,8 +117,12 @@ def _norm_region() -> F.Column:
 
 
 def akas_dedup(cat: Catalog) -> DataFrame:
-    """Alternative titles without exact repeats, ordering typed and regions normalised."""
-    akas = cat.title_akas.dropDuplicates(["titleId", "ordering"])
+    """Alternative titles without exact repeats, ordering typed and regions normalised.
+
+    Rows sharing (titleId, ordering) are exact copies, so a plain ``distinct``
+    (a hash aggregate on all columns) removes them.
+    """
+    akas = cat.title_akas.distinct()
     return akas.select("titleId", parse_int("ordering").alias("ordering"), "title",
                        _norm_region().alias("region"), "language", "types", "attributes",
                        "isOriginalTitle")
