@@ -163,3 +163,21 @@ def test_current_ratings_rerun_gives_the_same_table(spark, data_root, tmp_path):
     first = sorted(feed.write_current_ratings(cat, events, str(tmp_path)).collect())
     second = sorted(feed.write_current_ratings(cat, events, str(tmp_path)).collect())
     assert first == second and len({r["tconst"] for r in first}) == len(first)
+
+
+def test_feed_days_ignore_session_time_zone(spark, data_root):
+    from reelscope.plans import feed
+    from reelscope.sources.catalog import rating_feed
+
+    folder = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = (sorted(feed.ratings_daily_close(rating_feed(spark, folder)).collect()),
+               sorted(feed.feed_quality_daily(rating_feed(spark, folder)).collect()))
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        west = (sorted(feed.ratings_daily_close(rating_feed(spark, folder)).collect()),
+                sorted(feed.feed_quality_daily(rating_feed(spark, folder)).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == west
