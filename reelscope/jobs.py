@@ -60,6 +60,10 @@ def top_genre_trends(spark: SparkSession, root: str) -> DataFrame:
     return report_show(genres.top_genre_trends(_cat(spark, root)), "Top Genre Trend Opportunities")
 
 
+def genre_trends_calendar_decade(spark: SparkSession, root: str) -> DataFrame:
+    return genres.genre_trends_calendar_decade(_cat(spark, root))
+
+
 def genre_trends_all(spark: SparkSession, root: str) -> DataFrame:
     return genres.genre_trends_all(_cat(spark, root))
 
@@ -126,6 +130,10 @@ def top_directors(spark: SparkSession, root: str) -> DataFrame:
     return report_show(directors.top_directors(_cat(spark, root)), "Top Director Performance")
 
 
+def director_genre_specialists(spark: SparkSession, root: str) -> DataFrame:
+    return directors.director_genre_specialists(_cat(spark, root))
+
+
 def director_stats_by_person(spark: SparkSession, root: str) -> DataFrame:
     return directors.director_stats_by_person(_cat(spark, root))
 

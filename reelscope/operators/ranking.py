@@ -28,6 +28,21 @@ def rolling_change(df: DataFrame, key: str | Sequence[str], order: Column, value
               .withColumn("ratingIncrease", F.col("currentRollingAvg") - F.col("previousRollingAvg")))
 
 
+def rolling_change_by_range(df: DataFrame, key: str | Sequence[str], order: str, value: str,
+                            span: int = 10) -> DataFrame:
+    """Like :func:`rolling_change`, but frames cover ``span`` units of ``order``
+    (for example calendar years) instead of ``span`` rows.
+
+    ``currentRollingAvg`` averages rows with ``order`` in ``[x - span + 1, x]``,
+    ``previousRollingAvg`` rows in ``[x - span, x - 1]``; missing years simply
+    contribute nothing. Rows with a NULL ``order`` get NULL frames.
+    """
+    w = Window.partitionBy(*_keys(key)).orderBy(F.col(order))
+    return (df.withColumn("currentRollingAvg", F.avg(value).over(w.rangeBetween(-(span - 1), 0)))
+              .withColumn("previousRollingAvg", F.avg(value).over(w.rangeBetween(-span, -1)))
+              .withColumn("ratingIncrease", F.col("currentRollingAvg") - F.col("previousRollingAvg")))
+
+
 def top_per_group(df: DataFrame, key: str | Sequence[str], order: Sequence[Column],
                   k: int = 1, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows per key by ``order`` (ties broken by ``order``).

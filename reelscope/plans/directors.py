@@ -153,3 +153,38 @@ def people_filmography(cat: Catalog) -> DataFrame:
     return (items.join(titles, "tconst", "left")
                  .select("nconst", "tconst", F.coalesce("_found", F.lit(False)).alias("found"),
                          "titleType", "primaryTitle", "startYear"))
+
+
+def director_genre_specialists(cat: Catalog, min_votes: int = 1000, min_in_genre: int = 5,
+                               min_outside: int = 3, margin: float = 0.5) -> DataFrame:
+    """Directors who rate clearly better inside one genre than outside it.
+
+    Over rated movies with enough votes, per director key and genre item:
+    the mean rating of the director's movies listing the genre and of those
+    not listing it. Kept when both sides have enough movies and the inside
+    mean exceeds the outside mean by at least ``margin``. Both means come from
+    one aggregation per (director, genre) and one per director, so no
+    director's movies are paired with each other.
+    """
+    films = movies(cat.title_basics, need_year=False).select("tconst", "genres")
+    rated = (clean_ratings(cat.title_ratings).filter(F.col("numVotes") >= min_votes)
+             .select("tconst", "averageRating"))
+    rows = (films.join(rated, "tconst").join(director_credits(cat.title_crew), "tconst")
+                 .filter(F.col("director") != "")
+                 .select("tconst", "director", "averageRating",
+                         F.array_distinct(list_items("genres")).alias("gs")))
+    totals = rows.groupBy("director").agg(F.count(F.lit(1)).alias("_n"), F.sum("averageRating").alias("_s"),
+                                          F.count("averageRating").alias("_k"))
+    inside = (rows.select("director", "averageRating", F.explode("gs").alias("genre"))
+                  .groupBy("director", "genre")
+                  .agg(F.count(F.lit(1)).alias("inGenre"), F.sum("averageRating").alias("_is"),
+                       F.count("averageRating").alias("_ik")))
+    j = inside.join(totals, "director")
+    inside_mean = F.col("_is") / F.col("_ik")
+    outside_mean = F.try_divide(F.col("_s") - F.col("_is"), (F.col("_k") - F.col("_ik")).cast("double"))
+    out = j.select("director", "genre", "inGenre", (F.col("_n") - F.col("inGenre")).alias("outsideGenre"),
+                   round_half_up(inside_mean).alias("genreAvg"),
+                   round_half_up(outside_mean).alias("outsideAvg"),
+                   round_half_up(inside_mean - outside_mean).alias("lift"))
+    return out.filter((F.col("inGenre") >= min_in_genre) & (F.col("outsideGenre") >= min_outside)
+                      & (F.col("lift") >= margin))

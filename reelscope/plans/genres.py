@@ -89,6 +89,36 @@ def genre_trends_all(cat: Catalog, min_votes: int = 1000, min_titles: int = 500,
                         round_half_up("_best.ratingIncrease").alias("bestIncrease")))
 
 
+def genre_trends_calendar_decade(cat: Catalog, min_votes: int = 1000, min_titles: int = 500,
+                                 span: int = 10) -> DataFrame:
+    """Report A read as calendar decades: per genre, the year whose trailing
+    ten-year mean of yearly ratings rose most over the ten years before it.
+
+    Frames cover calendar years (missing years add nothing), unlike report A,
+    whose frames count observed year rows. Years with no rated year in the
+    previous ten are skipped; ties go to the earliest year.
+    """
+    from reelscope.operators.ranking import rolling_change_by_range
+
+    years = genre_year_stats(movie_genres(cat, min_votes), min_titles).filter(
+        F.col("startYear").isNotNull())
+    rolling = rolling_change_by_range(years, "genre", "startYear", "yearAvgRating", span)
+    has_prev = F.col("previousRollingAvg").isNotNull()
+    order = F.when(has_prev, F.struct(snap("ratingIncrease").alias("inc"),
+                                      (-F.col("startYear")).alias("negYear")))
+    best = rolling.groupBy("genre").agg(
+        F.max_by(F.struct("startYear", "ratingIncrease", "currentRollingAvg", "previousRollingAvg"),
+                 order).alias("_b"),
+        F.count_if(has_prev).alias("_steps"))
+    return (best.filter(F.col("_steps") > 0)
+                .select("genre",
+                        F.concat((F.col("_b.startYear") - F.lit(span - 1)).cast("string"), F.lit("-"),
+                                 F.col("_b.startYear").cast("string")).alias("decade"),
+                        round_half_up("_b.previousRollingAvg").alias("previousDecadeAvg"),
+                        round_half_up("_b.currentRollingAvg").alias("decadeAvg"),
+                        round_half_up("_b.ratingIncrease").alias("increase")))
+
+
 def top_genre_trends(cat: Catalog, min_votes: int = 1000, min_titles: int = 500,
                      rows: int = 10, k: int = 3) -> DataFrame:
     """Report A: the ``k`` genres with the largest rounded best increase."""
