@@ -181,3 +181,23 @@ def test_feed_days_ignore_session_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc == west
+
+
+def test_rolling_increase_identity_and_share_range(spark, data_root):
+    cat = load_catalog(spark, os.path.join(data_root, "sf0.1"))
+    rows = genres.genre_rolling_stats(genres.genre_year_stats(genres.movie_genres(cat))).collect()
+    series = defaultdict(list)
+    for r in rows:
+        series[r["genre"]].append(r)
+    checked = 0
+    for g, rs in series.items():
+        rs.sort(key=lambda r: (r["startYear"] is not None, r["startYear"]))
+        x = [r["yearAvgRating"] for r in rs]
+        if any(v is None for v in x):
+            continue
+        for n in range(10, len(rs)):
+            assert abs(rs[n]["ratingIncrease"] - (x[n] - x[n - 10]) / 10) < 1e-9
+            checked += 1
+    assert checked > 0
+    share = localization.localization_share(cat).collect()[0][0]
+    assert share is None or 0 <= share <= 100
