@@ -189,6 +189,10 @@ def series_season_summary(spark: SparkSession, root: str) -> DataFrame:
     return series.series_season_summary(_cat(spark, root))
 
 
+def series_episode_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return series.series_episode_gaps(_cat(spark, root))
+
+
 def series_rating_percentile(spark: SparkSession, root: str) -> DataFrame:
     return series.series_rating_percentile(_cat(spark, root))
 

@@ -126,6 +126,27 @@ def series_season_summary(cat: Catalog) -> DataFrame:
         F.max("ep").alias("maxEpisode"), F.count_distinct("ep").alias("distinctNumbers"))
 
 
+def series_episode_gaps(cat: Catalog) -> DataFrame:
+    """Seasons whose episode numbering has holes.
+
+    Per series and parsed season with numbered episodes: the highest number,
+    the distinct numbers present, and ``missing`` = numbers in 1..max that
+    never occur. Numbers below 1 do not count as present. Only seasons with
+    ``missing > 0`` are returned. Computed from counts, so a long-running
+    daily series never expands into its missing numbers.
+    """
+    eps = (cat.title_episode
+           .select("parentTconst", parse_int("seasonNumber").alias("season"),
+                   parse_int("episodeNumber").alias("ep"))
+           .filter(F.col("ep").isNotNull()))
+    per = eps.groupBy("parentTconst", "season").agg(
+        F.max("ep").alias("maxEpisode"),
+        F.count_distinct(F.when(F.col("ep") >= 1, F.col("ep"))).alias("presentNumbers"))
+    missing = (F.greatest(F.col("maxEpisode"), F.lit(0)) - F.col("presentNumbers")).cast("bigint")
+    return (per.withColumn("missing", missing).filter(F.col("missing") > 0)
+               .select("parentTconst", "season", "maxEpisode", "presentNumbers", "missing"))
+
+
 def series_rating_percentile(cat: Catalog, as_of_year: int = 2024) -> DataFrame:
     """Each rated series' rating percentile among all rated series.
 
