@@ -1,0 +1 @@
+"""Structured Streaming jobs over the rating feed, with restartable, exactly-once sinks."""
