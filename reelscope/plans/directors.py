@@ -55,9 +55,15 @@ def director_top_genre(rows: DataFrame) -> DataFrame:
 
 
 def top_directors(cat: Catalog, min_votes: int = 1000, older_than: int = 30,
-                  min_films: int = 10, ranks: int = 5) -> DataFrame:
-    """Report B: directors whose rounded mean rating is among the top distinct values."""
-    rows = director_movies(cat, min_votes, older_than)
+                  min_films: int = 10, ranks: int = 5, rows: DataFrame | None = None) -> DataFrame:
+    """Report B: directors whose rounded mean rating is among the top distinct values.
+
+    The qualifying movie-director rows feed two branches (statistics and main
+    genre); a caller may pass them already persisted or checkpointed as
+    ``rows`` so the joins run once.
+    """
+    if rows is None:
+        rows = director_movies(cat, min_votes, older_than)
     stats = director_stats(rows, min_films)
     genres = director_top_genre(rows).select(
         "primaryName", F.col("genre").alias("mostPopularGenre"))

@@ -73,9 +73,15 @@ def series_peers(profile: DataFrame, leaders: DataFrame, min_years: int = 3,
 
 def top_series_benchmark(cat: Catalog, as_of_year: int = 2024, min_years: int = 3,
                          min_episode_rate: float = 10, k: int = 3, min_votes: int = 1000,
-                         factor: float = 1.25) -> DataFrame:
-    """Report C: each leader's run, rating and margin over the peers' mean rating."""
-    profile = series_profile(cat, as_of_year)
+                         factor: float = 1.25, profile: DataFrame | None = None) -> DataFrame:
+    """Report C: each leader's run, rating and margin over the peers' mean rating.
+
+    The series profile feeds three branches (leaders, baseline, peers); a
+    caller may pass it already persisted or checkpointed as ``profile`` so it
+    is computed once.
+    """
+    if profile is None:
+        profile = series_profile(cat, as_of_year)
     leaders = series_leaders(profile, min_years, min_episode_rate, k)
     peers = series_peers(profile, leaders, min_years, min_votes, factor)
     peer_mean = global_avg(peers, "averageRating", "_peerMean")
