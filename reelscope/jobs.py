@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.plans import (
     catalog_io, cleaning, directors, feed, genres, localization, model, network, quality, series)
-from reelscope.session import ensure_checkpoint_dir, scratch_path
+from reelscope.session import reliable_checkpoint, scratch_path
 from reelscope.streaming import ratings as streaming
 from reelscope.sources.catalog import load_catalog, rating_feed
 from reelscope.sources.reports import report_show
@@ -23,12 +23,6 @@ def _cat(spark: SparkSession, root: str):
     return load_catalog(spark, root)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder, for plans that read it twice."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 # Cleaning stages.
 
 def clean_titles(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +128,7 @@ def director_top_genre(spark: SparkSession, root: str) -> DataFrame:
 
 def top_directors(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
-    rows = checkpointed(directors.director_movies(cat))
+    rows = reliable_checkpoint(directors.director_movies(cat))
     return report_show(directors.top_directors(cat, rows=rows), "Top Director Performance")
 
 
@@ -187,7 +181,7 @@ def series_peers(spark: SparkSession, root: str) -> DataFrame:
 
 def top_series_benchmark(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
-    profile = checkpointed(series.series_profile(cat))
+    profile = reliable_checkpoint(series.series_profile(cat))
     return report_show(series.top_series_benchmark(cat, profile=profile), "Top TV Series Benchmarking")
 
 

@@ -18,12 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.session import ensure_checkpoint_dir
-
-
-def _save(df: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from reelscope.session import reliable_checkpoint as _save
 
 
 def connected_components(members: DataFrame, group: str = "group", node: str = "node",

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for. Adaptive execution re-plans joins from
 # measured sizes, splits skewed join partitions and coalesces small shuffle
@@ -74,6 +74,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder.
+
+    The returned frame reads the written data, so its lineage is cut and it
+    survives the loss of the executors that computed it. Never a local
+    checkpoint, which lives on executor disks.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be handed to Python APIs."""
     if path.startswith("file:"):

@@ -12,10 +12,9 @@ def report_show(df: DataFrame, heading: str, n: int = 20) -> DataFrame:
     The report is first checkpointed (reliably, to the shared checkpoint
     folder), so printing it and handing it on compute it only once.
     """
-    from reelscope.session import ensure_checkpoint_dir
+    from reelscope.session import reliable_checkpoint
 
-    ensure_checkpoint_dir(df.sparkSession)
-    saved = df.checkpoint(eager=True)
+    saved = reliable_checkpoint(df)
     print(f"=== {heading} ===")
     saved.show(n, truncate=False)
     return saved
