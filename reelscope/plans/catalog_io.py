@@ -108,9 +108,19 @@ def four_reports(cat: Catalog) -> list[DataFrame]:
 
 
 def catalog_reports_entry(spark: SparkSession, cat: Catalog, show_rows: int = 20) -> DataFrame:
-    """Print the four reports under their headings; return how many rows each showed."""
+    """Print the four reports under their headings; return how many rows each showed.
+
+    The frames that reports B and C read in several branches are computed
+    once into the shared checkpoint folder before the reports run.
+    """
+    from reelscope.session import reliable_checkpoint
+
+    reports = [genres.top_genre_trends(cat),
+               directors.top_directors(cat, rows=reliable_checkpoint(directors.director_movies(cat))),
+               series.top_series_benchmark(cat, profile=reliable_checkpoint(series.series_profile(cat))),
+               localization.localization_share(cat)]
     shown = []
-    for i, (heading, report) in enumerate(zip(REPORT_HEADINGS, four_reports(cat)), start=1):
+    for i, (heading, report) in enumerate(zip(REPORT_HEADINGS, reports), start=1):
         printed = report_show(report, heading, show_rows)
         shown.append((i, heading, printed.limit(show_rows).count()))
     return spark.createDataFrame(shown, "ordinal int, heading string, rowsShown bigint")
