@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import exact_dedup, mixing, quality_rules, sharding, toxicity
+from reelscope.llm import exact_dedup, mixing, near_dedup, quality_rules, sharding, toxicity
 from reelscope.llm.storage import with_row_key
 
 
@@ -50,3 +50,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return (toxicity.toxicity_scores(docs, model)
             .select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                     (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of texts that share 85% of their three-word shingles."""
+    return near_dedup.near_duplicates(_documents(spark, folder), words_each=3, percent=85).drop("text_hash")

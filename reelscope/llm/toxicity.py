@@ -24,7 +24,10 @@ FEATURE_BITS = 20
 STEM_BYTES = 6
 # Training uses at most this many documents of either kind, picked by a hash of their id.
 MAX_EXAMPLES = 4000
+# A word is a feature if at least so many confirmed examples hold it, and so many
+# times as large a share of them as of the unlabelled documents.
 MIN_EXAMPLES_WITH_WORD = 3
+MIN_LIFT = 4.0
 
 
 @dataclass
@@ -61,10 +64,13 @@ def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 300,
-         rate: float = 0.1, decay: float = 1e-4) -> ToxicityModel:
+         rate: float = 0.1, decay: float = 3e-4) -> ToxicityModel:
     """Minimise the non-negative risk by Adam steps over all examples."""
     size = 1 << FEATURE_BITS
-    frequent = np.flatnonzero(np.bincount(np.concatenate(positive), minlength=size) >= MIN_EXAMPLES_WITH_WORD)
+    in_toxic = np.bincount(np.concatenate(positive), minlength=size)
+    in_other = np.bincount(np.concatenate(unlabelled), minlength=size)
+    lifted = in_toxic / len(positive) > MIN_LIFT * (in_other + 1) / len(unlabelled)
+    frequent = np.flatnonzero((in_toxic >= MIN_EXAMPLES_WITH_WORD) & lifted)
     place = np.full(size, -1)
     place[frequent] = np.arange(len(frequent))
     rows, columns = [], []
