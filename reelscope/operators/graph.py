@@ -21,36 +21,33 @@ from pyspark.sql import functions as F
 from reelscope.session import reliable_checkpoint as _save
 
 
-def connected_components(members: DataFrame, group: str = "group", node: str = "node",
-                         max_iterations: int = 200) -> DataFrame:
+def connected_components(members: DataFrame, group: str = "group", node: str = "node") -> DataFrame:
     """Label every node with the smallest node key of its connected component.
 
     ``members`` holds ``(group, node)`` rows; nodes sharing a group are
-    linked. Each round propagates the minimum label through groups (two
-    aggregations) and then jumps each label to its own label's label, which
-    roughly halves the remaining distance, so rounds grow with the logarithm
-    of the component diameter rather than with the diameter.
-    Returns ``node, component``.
+    linked. Each round every node learns the smallest label around it, also
+    hands it to the node that its old label names, and then takes the label of
+    its new label. Handing labels on merges whole chains at once, so the rounds
+    grow with the logarithm of the component size, and the loop runs until no
+    label changes. Returns ``node, component``.
     """
     edges = _save(members.select(F.col(group).alias("g"), F.col(node).alias("n")).distinct())
     labels = _save(edges.select("n").distinct().withColumn("label", F.col("n")))
-    for _ in range(max_iterations):
-        group_min = (edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("gl")))
-        pushed = (edges.join(group_min, "g").groupBy("n").agg(F.min("gl").alias("pl")))
-        step = (labels.join(pushed, "n", "left")
-                      .select("n", "label", F.least("label", F.coalesce("pl", "label")).alias("new")))
-        # Pointer jumping: a node takes the label of its label when smaller.
-        jump = step.select(F.col("n").alias("_l"), F.col("new").alias("_ll"))
-        jumped = (step.join(jump, step["new"] == jump["_l"], "left")
-                      .select("n", "label", F.least("new", F.coalesce("_ll", "new")).alias("new")))
-        jumped = _save(jumped)
-        changed = jumped.filter(F.col("new") != F.col("label")).limit(1).count()
-        labels = _save(jumped.select("n", F.col("new").alias("label")))
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+    while True:
+        group_min = edges.join(labels, "n").groupBy("g").agg(F.min("label").alias("near"))
+        near = edges.join(group_min, "g").groupBy("n").agg(F.min("near").alias("near"))
+        step = _save(labels.join(near, "n").select("n", "label", F.least("label", "near").alias("new")))
+        handed = (step.filter(F.col("new") < F.col("label"))
+                      .groupBy(F.col("label").alias("n")).agg(F.min("new").alias("handed")))
+        lower = _save(step.join(handed, "n", "left")
+                          .select("n", "label", F.least("new", "handed").alias("new")))
+        # A label is itself a node: take over the label that it has by now.
+        ahead = lower.filter(F.col("new") < F.col("n")).select(F.col("n").alias("new"), F.col("new").alias("ahead"))
+        after = _save(lower.join(ahead, "new", "left")
+                           .select("n", "label", F.least("new", "ahead").alias("new")))
+        labels = after.select("n", F.col("new").alias("label"))
+        if after.filter(F.col("new") != F.col("label")).isEmpty():
+            return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
 def bfs_hops(members: DataFrame, source: DataFrame, group: str = "group", node: str = "node",
