@@ -220,8 +220,8 @@ def _links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 label = joined(sets[a:b])
                 linked = np.bincount(label, minlength=b - a)[label] > 1
                 if linked.any():
-                    link = mix(ids[a:b][label].view(np.uint64) + clusters[a:b].view(np.uint64))
-                    yield pa.RecordBatch.from_pydict({"link": link[linked].view(np.int64),
+                    # Named by a member, so that clusters which overlap repeat few links.
+                    yield pa.RecordBatch.from_pydict({"link": ids[a:b][label][linked],
                                                       "set_id": ids[a:b][linked]})
     return links
 
@@ -265,7 +265,7 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, tre
                    .select("set_id", "text").mapInArrow(_sets(words_each), "set_id bigint, shingles binary"))
     links = (clusters.join(wanted, "set_id").repartition("cluster").sortWithinPartitions("cluster", "set_id")
                      .select("cluster", "set_id", "shingles")
-                     .mapInArrow(_links(percent), "link bigint, set_id bigint"))
+                     .mapInArrow(_links(percent), "link bigint, set_id bigint").distinct())
     groups = connected_components(stored(links, "links"), "link", "set_id")
 
     labelled = (described.drop("signature").join(groups, "set_id", "left")
