@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import exact_dedup, mixing, near_dedup, quality_rules, sharding, toxicity
+from reelscope.llm import exact_dedup, html_text, mixing, near_dedup, quality_rules, sharding, toxicity
 from reelscope.llm.storage import with_row_key
 
 
@@ -55,3 +55,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of texts that share 85% of their three-word shingles."""
     return near_dedup.near_duplicates(_documents(spark, folder), words_each=3, percent=85).drop("text_hash")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page, without menus, adverts and other furniture."""
+    texts = html_text.extracted_texts(spark.read.parquet(f"{folder}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
