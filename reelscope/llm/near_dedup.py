@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.storage import keep_rows, stored, with_row_key
-from reelscope.llm.textbytes import mix, pieces, range_hash, range_sums
+from reelscope.llm.textbytes import mix, pieces, range_hash, range_sums, whole_groups
 from reelscope.operators.graph import connected_components
 
 SIGNATURE = 64
@@ -132,25 +132,6 @@ def _leaves(sets: DataFrame, threshold: float, trees: int, node_documents: int)
             return leaves
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Tables of sorted rows that never split a group of equal ``key``."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch[key].to_numpy()
-        last = int(np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))[-1])
-        if held and held[-1][key][-1].as_py() != keys[0]:
-            yield pa.Table.from_batches(held)
-            held = []
-        if last:
-            yield pa.Table.from_batches([*held, batch.slice(0, last)])
-            held = []
-        held.append(batch.slice(last))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _components(linked: np.ndarray) -> np.ndarray:
     """Smallest member linked to each member, directly or not, in a stack of link matrices."""
     count, size, _ = linked.shape
@@ -166,7 +147,7 @@ def _components(linked: np.ndarray) -> np.ndarray:
 def _candidates(least_equal: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Split compared nodes into clusters of documents whose signatures are alike enough."""
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "task"):
+        for table in whole_groups(batches, "task"):
             table = table.combine_chunks()
             tasks, ids = table["task"].to_numpy(), table["set_id"].to_numpy()
             signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, SIGNATURE)
@@ -212,7 +193,7 @@ def _links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         return label
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches, "cluster"):
+        for table in whole_groups(batches, "cluster"):
             clusters, ids = table["cluster"].to_numpy(), table["set_id"].to_numpy()
             sets = [np.frombuffer(s.as_buffer(), np.uint64) for chunk in table["shingles"].chunks for s in chunk]
             begin = np.append(np.flatnonzero(np.append(True, clusters[1:] != clusters[:-1])), len(clusters))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import exact_dedup, html_text, mixing, near_dedup, quality_rules, sharding, toxicity
+from reelscope.llm import exact_dedup, html_text, mixing, near_dedup, quality_rules, repeated_spans, sharding, toxicity
 from reelscope.llm.storage import with_row_key
 
 
@@ -61,3 +61,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page, without menus, adverts and other furniture."""
     texts = html_text.extracted_texts(spark.read.parquet(f"{folder}/pages.parquet"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the 400-byte strings that also occur elsewhere."""
+    kept = repeated_spans.without_repeats(_documents(spark, folder))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
