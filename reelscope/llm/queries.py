@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import exact_dedup, html_text, mixing, near_dedup, quality_rules, repeated_spans, sharding, toxicity
+from reelscope.llm import exact_dedup, html_text, mixing, near_dedup, piece_encoding, quality_rules, repeated_spans, sharding, toxicity
 from reelscope.llm.storage import with_row_key
 
 
@@ -67,3 +69,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 400-byte strings that also occur elsewhere."""
     kept = repeated_spans.without_repeats(_documents(spark, folder))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids, with a model from the folder TOKENIZER_DIR."""
+    model = piece_encoding.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = piece_encoding.encoded_texts(_documents(spark, folder), model)
+    return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids")
