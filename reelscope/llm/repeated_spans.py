@@ -194,19 +194,24 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                  .agg(F.collect_list(F.struct("bucket", "contexts", "begin", "end", "trigger")).alias("opened"))
                  .join(copies.select("text_hash", "_id"), "text_hash")
                  .withColumnRenamed("text_hash", "_hash"))
-    contexts = stored(keyed.join(opened, (F.col("text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-                           .select("text_hash", F.col("text").cast("binary").alias("text"), "opened")
-                           .mapInArrow(_cut_contexts(length), "bucket bigint, contexts bigint, text_hash bigint, "
-                                                              "begin int, lead int, body binary"), "contexts")
-    found = (contexts.filter(F.col("contexts") <= BUCKET_CONTEXTS)
-                     .repartition("bucket").sortWithinPartitions("bucket")
-                     .mapInArrow(_match(length), "text_hash bigint, begin int, end int"))
-    large = (contexts.filter(F.col("contexts") > BUCKET_CONTEXTS)
-                     .mapInArrow(_list_strings(length), "key bigint, begin int, text_hash bigint"))
-    twice = large.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    found_large = large.join(twice, "key").select("text_hash", "begin", (F.col("begin") + length).alias("end"))
-
-    spans = copied.unionByName(settled).unionByName(found).unionByName(found_large)
+    # The join is by text_hash alone, as in without_repeats, so that the texts are shuffled once for both.
+    contexts = (keyed.join(opened, F.col("text_hash") == F.col("_hash"))
+                     .filter(F.coalesce(F.col("doc_id") <= F.col("_id"), F.lit(True)))
+                     .select("text_hash", F.col("text").cast("binary").alias("text"), "opened")
+                     .mapInArrow(_cut_contexts(length), "bucket bigint, contexts bigint, text_hash bigint, "
+                                                        "begin int, lead int, body binary"))
+    large = F.col("contexts") > BUCKET_CONTEXTS
+    has_large = not shared.filter(large).isEmpty()
+    found = ((contexts.filter(~large) if has_large else contexts)
+             .repartition("bucket").sortWithinPartitions("bucket")
+             .mapInArrow(_match(length), "text_hash bigint, begin int, end int"))
+    spans = copied.unionByName(settled).unionByName(found)
+    if has_large:
+        strings = stored(contexts.filter(large).mapInArrow(
+            _list_strings(length), "key bigint, begin int, text_hash bigint"), "strings")
+        twice = strings.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+        spans = spans.unionByName(strings.join(twice, "key").select(
+            "text_hash", "begin", (F.col("begin") + length).alias("end")))
     # All spans of one text are fewer than its bytes; merge them in order.
     return (spans.distinct().groupBy("text_hash")
                  .agg(F.sort_array(F.collect_list(F.struct("begin", "end"))).alias("all"))
@@ -231,7 +236,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     row for each row of ``docs``; ``kept`` holds the remaining bytes, which
     need not be valid UTF-8 where a span begins inside a character.
     """
-    spans = stored(repeated_spans(docs, length), "repeated-spans").withColumnRenamed("text_hash", "_hash")
+    spans = repeated_spans(docs, length).withColumnRenamed("text_hash", "_hash")
     body = F.col("text").cast("binary")
     size = F.length(body).cast("bigint")
     ends = F.concat(F.transform("spans", lambda s: s["begin"]), F.array(size.cast("int")))
