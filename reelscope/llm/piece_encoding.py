@@ -29,6 +29,7 @@ from reelscope.llm.textbytes import Piece, pieces, range_hash, range_sums
 WORD_BYTES = 96
 # The encoded words are broadcast up to this size; beyond it, words are joined by shuffle.
 BROADCAST_BYTES = 256 << 20
+TASK_WORDS = 30_000
 UNKNOWN_PENALTY = 10.0
 MERGE_RANK_OFFSET = 500
 
@@ -84,12 +85,20 @@ def _word_borders(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in pieces(batch["text"], 8 << 20):
+        for piece in pieces(batch["text"]):
             start, end = _word_borders(piece)
-            key, at = np.unique(range_hash(range_sums(piece.data), start, end), return_index=True)
+            _, at = np.unique(range_hash(range_sums(piece.data), start, end), return_index=True)
             body = piece.data.tobytes()
             words = [body[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
-            yield pa.RecordBatch.from_pydict({"word_id": key.view(np.int64), "word": pa.array(words, pa.string())})
+            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string())})
+
+
+def _with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in pieces(batch["word"]):
+            key = range_hash(range_sums(piece.data), piece.bounds[:-1], piece.bounds[1:])
+            yield pa.RecordBatch.from_pydict({"word_id": key.view(np.int64),
+                                              "word": batch["word"].slice(piece.first, len(key))})
 
 
 def _best_path(edges: Column) -> Column:
@@ -191,8 +200,11 @@ def encoded_texts(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BRO
     word in ten differently, but the ids decode to the same text.
     """
     texts = with_row_key(docs).withColumn("text", F.concat(F.lit(" "), F.col("text")))
-    words = stored(texts.select("text").mapInArrow(_distinct_words, "word_id bigint, word string").distinct(), "words")
-    encoded = stored(encoded_words(words, model), "encoded-words")
+    words = stored(texts.select("text").mapInArrow(_distinct_words, "word string").distinct()
+                        .mapInArrow(_with_ids, "word_id bigint, word string"), "words")
+    # Few enough words in a task that their edges are sorted in memory.
+    tasks = max(1, words.count() // TASK_WORDS)
+    encoded = stored(encoded_words(words.repartition(tasks, "word_id"), model), "encoded-words")
     size = encoded.agg(F.sum(F.size("ids") * 4 + 12)).first()[0] or 0
     return _by_broadcast(texts, encoded) if size <= broadcast_bytes else _by_join(texts, encoded)
 
