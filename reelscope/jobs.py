@@ -369,7 +369,7 @@ def collaboration_pagerank(spark: SparkSession, root: str) -> DataFrame:
 # returns the table its sink maintains.
 
 def _run_stream(spark: SparkSession, root: str, name: str, start, read) -> DataFrame:
-    stream = streaming.feed_stream(spark, root, "rating_feed.parquet")
+    stream = streaming.feed_stream(spark, root, "rating_feed*.parquet")
     out, checkpoint = scratch_path(spark, f"{name}-out"), scratch_path(spark, f"{name}-checkpoint")
     start(stream, out, checkpoint).awaitTermination()
     return read(spark, out)

@@ -50,8 +50,7 @@ def connected_components(members: DataFrame, group: str = "group", node: str = "
             return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
-def bfs_hops(members: DataFrame, source: DataFrame, group: str = "group", node: str = "node",
-             max_iterations: int = 10_000) -> DataFrame:
+def bfs_hops(members: DataFrame, source: DataFrame, group: str = "group", node: str = "node") -> DataFrame:
     """Shortest hop count from ``source`` (one ``node`` row) to every reachable node.
 
     One hop is a shared group. The frontier walks node -> group -> node; each
@@ -62,7 +61,7 @@ def bfs_hops(members: DataFrame, source: DataFrame, group: str = "group", node:
     frontier = visited
     seen_groups = _save(edges.limit(0).select("g"))
     hop = 0
-    while hop < max_iterations:
+    while True:
         hop += 1
         groups = (frontier.join(edges, "n").select("g").distinct()
                           .join(seen_groups, "g", "left_anti"))
@@ -80,8 +79,7 @@ def bfs_hops(members: DataFrame, source: DataFrame, group: str = "group", node:
     return visited.select(F.col("n").alias(node), "hops")
 
 
-def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-9,
-             max_iterations: int = 1000) -> DataFrame:
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """PageRank over an undirected graph, with dangling mass spread evenly.
 
     ``nodes`` holds ``node``; ``links`` holds each undirected link once in
@@ -107,7 +105,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
                        .select(F.col("src").alias("node"), "dst", (F.lit(1.0) / F.col("degree")).alias("w"))
                        .repartition(parts, "node"))
     ranks = _save(base.withColumn("score", F.lit(1.0 / n)))
-    for _ in range(max_iterations):
+    while True:
         dangling = ranks.filter(F.col("degree") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("dm"))
         contrib = (links.join(ranks.select("node", "score"), "node")
                         .groupBy(F.col("dst").alias("node"))
@@ -122,5 +120,4 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
         delta = new.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
         ranks = new.select("node", "degree", "score")
         if delta is None or delta <= tol:
-            break
-    return ranks
+            return ranks

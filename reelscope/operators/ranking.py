@@ -34,12 +34,12 @@ def rolling_change_by_range(df: DataFrame, key: str | Sequence[str], order: str,
     (for example calendar years) instead of ``span`` rows.
 
     ``currentRollingAvg`` averages rows with ``order`` in ``[x - span + 1, x]``,
-    ``previousRollingAvg`` rows in ``[x - span, x - 1]``; missing years simply
-    contribute nothing. Rows with a NULL ``order`` get NULL frames.
+    ``previousRollingAvg`` rows in the ``span`` units before that, ``[x - 2 * span
+    + 1, x - span]``; missing years simply contribute nothing. Rows with a NULL ``order`` get NULL frames.
     """
     w = Window.partitionBy(*_keys(key)).orderBy(F.col(order))
     return (df.withColumn("currentRollingAvg", F.avg(value).over(w.rangeBetween(-(span - 1), 0)))
-              .withColumn("previousRollingAvg", F.avg(value).over(w.rangeBetween(-span, -1)))
+              .withColumn("previousRollingAvg", F.avg(value).over(w.rangeBetween(-(2 * span - 1), -span)))
               .withColumn("ratingIncrease", F.col("currentRollingAvg") - F.col("previousRollingAvg")))
 
 

@@ -24,15 +24,24 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(c) / F.lit(86400)).cast("int"))
 
 
+def _is_late(arrival: str, grace_days: int) -> Column:
+    """Whether an event came ``grace_days`` times 24 hours after the end of its day, or later.
+
+    Counted in exact time, so that clock changes in the session zone move nothing.
+    """
+    waited = F.unix_micros(arrival) - F.unix_micros("snapshotAt")
+    return waited >= F.lit((grace_days + 1) * 86_400_000_000)
+
+
 def dedup_feed(feed: DataFrame) -> DataFrame:
     """One row per event: the copy that arrived first, with its values as stored.
 
     Exact redeliveries are first collapsed by a hash aggregate on all values;
     the remaining variants of an event (rare) are then resolved by earliest
-    arrival with ``min_by``.
+    arrival with ``min_by``. Both aggregates use one shuffle by event.
     """
     values = [c for c in FEED_COLUMNS if c != "receivedAt"]
-    collapsed = feed.groupBy(*values).agg(F.min("receivedAt").alias("receivedAt"))
+    collapsed = feed.repartition("eventId").groupBy(*values).agg(F.min("receivedAt").alias("receivedAt"))
     payload = F.struct(*[F.col(c) for c in FEED_COLUMNS if c != "eventId"])
     return (collapsed.groupBy("eventId")
                      .agg(F.min_by(payload, "receivedAt").alias("_r"))
@@ -78,9 +87,8 @@ def rating_change_log(feed: DataFrame) -> DataFrame:
 def ratings_late_arrivals(feed: DataFrame, grace_days: int = 1) -> DataFrame:
     """Events first received at least ``grace_days`` after the end of their snapshot day."""
     events = dedup_feed(feed)
-    limit = F.col("snapshotAt") + F.make_dt_interval(F.lit(grace_days + 1))
     delay = (F.unix_micros("receivedAt") - F.unix_micros("snapshotAt")) / F.lit(3600.0 * 1e6)
-    return (events.filter(F.col("receivedAt") >= limit)
+    return (events.filter(_is_late("receivedAt", grace_days))
                   .select("eventId", "tconst", "snapshotAt", "receivedAt", delay.alias("delayHours")))
 
 
@@ -92,7 +100,7 @@ def feed_quality_daily(feed: DataFrame, grace_days: int = 1) -> DataFrame:
     day come from a separate (day, title) aggregate joined on the day.
     """
     rows = feed.withColumn("day", utc_day("snapshotAt"))
-    late = F.col("firstArrival") >= F.col("snapshotAt") + F.make_dt_interval(F.lit(grace_days + 1))
+    late = _is_late("firstArrival", grace_days)
     per_event = (rows.groupBy("day", "eventId")
                  .agg(F.count(F.lit(1)).alias("copies"),
                       F.min("receivedAt").alias("firstArrival"),

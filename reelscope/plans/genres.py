@@ -96,7 +96,7 @@ def genre_trends_calendar_decade(cat: Catalog, min_votes: int = 1000, min_titles
 
     Frames cover calendar years (missing years add nothing), unlike report A,
     whose frames count observed year rows. Years with no rated year in the
-    previous ten are skipped; ties go to the earliest year.
+    ten before that are skipped; ties go to the earliest year.
     """
     from reelscope.operators.ranking import rolling_change_by_range
 
@@ -153,7 +153,7 @@ def top_titles_per_genre(cat: Catalog, min_votes: int = 1000, k: int = 10) -> Da
     per_title = top_per_group(rows, ["genre", "tconst"], order, 1, "_r").drop("_r")
     ranked = top_per_group(per_title, "genre", order, k, "rank")
     titles = cat.title_basics.select("tconst", "primaryTitle")
-    return (ranked.join(titles, "tconst", "left")
+    return (ranked.join(titles, "tconst")
                   .select("genre", "rank", "tconst", "primaryTitle", "averageRating", "numVotes"))
 
 
@@ -282,7 +282,8 @@ def approx_distinct_directors_by_genre(cat: Catalog, rsd: float = 0.02) -> DataF
               .select("tconst", "genres"))
     rows = (titles.join(director_credits(cat.title_crew), "tconst")
                   .select("tconst", F.explode(list_items("genres")).alias("genre"), "director"))
-    return (rows.groupBy("genre")
-                .agg(F.count_distinct("tconst").alias("titles"),
-                     F.approx_count_distinct(F.when(F.col("director") != "", F.col("director")), rsd)
-                     .alias("directorsApprox")))
+    # Counted apart: together, every title would carry a sketch through the shuffle.
+    counted = rows.select("genre", "tconst").distinct().groupBy("genre").agg(F.count(F.lit(1)).alias("titles"))
+    sketched = rows.groupBy("genre").agg(
+        F.approx_count_distinct(F.when(F.col("director") != "", F.col("director")), rsd).alias("directorsApprox"))
+    return counted.join(sketched, "genre")

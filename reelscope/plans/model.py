@@ -2,29 +2,31 @@
 
 Population: movies whose ratings rows agree on exactly one parsed rating.
 Features come only from the title and crew tables - genres, start year,
-runtime, the adult flag and the credited directors - never from the title's
-own rating or votes. Directors enter through a smoothed target encoding: the
-mean training rating of each director's *other* movies, so a training row
-never sees its own label. Titles whose key digits are divisible by five are
+runtime, the adult flag and the credited directors - never from any rating or
+vote. Directors enter as hashed keys, so a prolific director has a weight of
+their own. Titles whose key digits are divisible by five are
 held out; the model is fitted on the rest and scores every title.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions import list_items, parse_int
-from reelscope.plans.cleaning import clean_ratings, director_credits
+from reelscope.functions import list_items, parse_double, parse_int
+from reelscope.session import reliable_checkpoint
 from reelscope.sources.catalog import Catalog
 
+DIRECTOR_FEATURES = 1 << 14
+
 
 def rating_population(cat: Catalog) -> DataFrame:
     """Movies with exactly one distinct non-null parsed rating, and that rating as label."""
-    ratings = (clean_ratings(cat.title_ratings).filter(F.col("averageRating").isNotNull())
+    ratings = (cat.title_ratings.select("tconst", parse_double("averageRating").alias("averageRating"))
+               .filter(F.col("averageRating").isNotNull())
                .groupBy("tconst").agg(F.count_distinct("averageRating").alias("_n"),
                                       F.min("averageRating").alias("label"))
                .filter(F.col("_n") == 1).drop("_n"))
@@ -33,8 +35,8 @@ def rating_population(cat: Catalog) -> DataFrame:
     return films.join(ratings, "tconst").withColumn("heldOut", F.coalesce(held_out, F.lit(False)))
 
 
-def metadata_features(cat: Catalog, population: DataFrame, smoothing: float = 5.0) -> DataFrame:
-    """Feature columns for each population title; labels are used only from training rows."""
+def metadata_features(cat: Catalog, population: DataFrame) -> DataFrame:
+    """Feature columns for each population title, from the title and crew tables alone."""
     basics = cat.title_basics.select(
         "tconst",
         F.coalesce(F.filter(list_items("genres"), lambda g: g != ""),
@@ -42,49 +44,30 @@ def metadata_features(cat: Catalog, population: DataFrame, smoothing: float = 5.
         parse_int("startYear").alias("year"),
         parse_int("runtimeMinutes").alias("runtime"),
         (F.col("isAdult") == "1").cast("double").alias("adult"))
-    train = population.filter(~F.col("heldOut"))
-    prior = train.agg(F.avg("label").alias("_prior"))
-    credits = director_credits(cat.title_crew).filter(F.col("director") != "").distinct()
-    per_director = (credits.join(train.select("tconst", "label"), "tconst")
-                    .groupBy("director").agg(F.sum("label").alias("_s"), F.count(F.lit(1)).alias("_c")))
-    # Leave-one-out: a training title's own label is taken out of its directors' sums.
-    own = F.when(~F.col("heldOut"), F.col("label")).otherwise(F.lit(0.0))
-    own_n = F.when(~F.col("heldOut"), F.lit(1)).otherwise(F.lit(0))
-    enc = (population.select("tconst", "label", "heldOut")
-           .join(credits, "tconst")
-           .join(per_director, "director", "left")
-           .crossJoin(F.broadcast(prior))
-           .withColumn("_enc", (F.coalesce("_s", F.lit(0.0)) - own + F.col("_prior") * smoothing)
-                       / (F.coalesce("_c", F.lit(0)) - own_n + F.lit(smoothing)))
-           .withColumn("_known", (F.coalesce("_c", F.lit(0)) - own_n).cast("double"))
-           .groupBy("tconst").agg(F.avg("_enc").alias("directorMean"),
-                                  F.max("_known").alias("directorTitles"),
-                                  F.count(F.lit(1)).cast("double").alias("directorCount")))
-    feats = (population.join(basics, "tconst", "left").join(enc, "tconst", "left")
-             .crossJoin(F.broadcast(prior)))
+    crew = cat.title_crew.select("tconst", F.filter(list_items("directors"), lambda d: d != "").alias("directorList"))
+    feats = population.join(basics, "tconst", "left").join(crew, "tconst", "left")
     return feats.select(
         "tconst", "label", "heldOut", "genreList",
-        F.coalesce(F.col("year").cast("double"), F.lit(-1.0)).alias("yearF"),
+        F.coalesce("directorList", F.array().cast("array<string>")).alias("directorList"),
         # Decade buckets let a linear model bend with the year; 0 means unknown.
         F.when(F.col("year").between(1870, 2039), F.floor((F.col("year") - 1870) / 10) + 1)
          .otherwise(F.lit(0)).cast("double").alias("decadeIdx"),
         F.coalesce(F.log1p(F.col("runtime").cast("double")), F.lit(-1.0)).alias("runtimeF"),
         F.coalesce("adult", F.lit(0.0)).alias("adultF"),
-        F.coalesce("directorMean", F.col("_prior")).alias("directorMeanF"),
-        F.coalesce("directorTitles", F.lit(0.0)).alias("directorTitlesF"),
-        F.coalesce("directorCount", F.lit(0.0)).alias("directorCountF"))
+        F.coalesce(F.size("directorList"), F.lit(0)).cast("double").alias("directorCountF"))
 
 
-def rating_model_from_metadata(cat: Catalog, reg_param: float = 0.05) -> DataFrame:
+def rating_model_from_metadata(cat: Catalog, reg_param: float = 0.003) -> DataFrame:
     """Fit on training titles and score every population title; predictions lie in [1, 10]."""
-    feats = metadata_features(cat, rating_population(cat))
+    feats = reliable_checkpoint(metadata_features(cat, rating_population(cat)))
     pipeline = Pipeline(stages=[
         CountVectorizer(inputCol="genreList", outputCol="genreVec", binary=True, minDF=1.0),
         OneHotEncoder(inputCol="decadeIdx", outputCol="decadeVec", handleInvalid="keep"),
-        VectorAssembler(inputCols=["genreVec", "decadeVec", "runtimeF", "adultF", "directorMeanF",
-                                   "directorTitlesF", "directorCountF"], outputCol="features"),
+        HashingTF(inputCol="directorList", outputCol="directorVec", numFeatures=DIRECTOR_FEATURES, binary=True),
+        VectorAssembler(inputCols=["genreVec", "decadeVec", "runtimeF", "adultF", "directorVec",
+                                   "directorCountF"], outputCol="features"),
         LinearRegression(featuresCol="features", labelCol="label", regParam=reg_param,
-                         elasticNetParam=0.0, standardization=True),
+                         elasticNetParam=0.0, standardization=False),
     ])
     model = pipeline.fit(feats.filter(~F.col("heldOut")))
     scored = model.transform(feats)

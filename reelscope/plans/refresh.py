@@ -3,8 +3,8 @@
 A daily dump is a full copy of each table. Applying it by key classifies every
 key as inserted (new in the dump), updated (present in both, values differ),
 deleted (withdrawn: absent from the dump) or unchanged, writes the refreshed
-table and reports the counts. Values are compared with null-safe equality,
-column by column, so no hash collisions can hide a change.
+table and reports the counts. Values are compared in full, so no hash collision
+can hide a change.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from reelscope.sources.schemas import RAW_SCHEMAS
 # Tables refreshed by key, with the columns that identify a row.
 REFRESH_KEYS: dict[str, tuple[str, ...]] = {
     "title_basics": ("tconst",),
+    "title_ratings": ("tconst",),
     "name_basics": ("nconst",),
     "title_crew": ("tconst",),
     "title_episode": ("tconst",),
@@ -32,29 +33,15 @@ REFRESH_KEYS: dict[str, tuple[str, ...]] = {
 def diff_by_key(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every key of either side with its change: insert, update, delete or unchanged.
 
-    Rows repeated under one key (exact copies in the dumps) are reduced to one
-    per key first. Returns the keys, the change and the incoming values.
+    A key may have several rows. It is unchanged when both sides hold the same
+    rows equally often. Grouping compares values null-safely and needs no join.
     """
-    keys = list(keys)
-    values = [c for c in incoming.columns if c not in keys]
-    cur = current.dropDuplicates(keys).select(*keys, *[F.col(c).alias(f"_old_{c}") for c in values],
-                                              F.lit(True).alias("_inOld"))
-    new = incoming.dropDuplicates(keys).select(*keys, *values, F.lit(True).alias("_inNew"))
-    j = cur.join(new, keys, "full_outer")
-    same = F.lit(True)
-    for c in values:
-        same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
-    change = (F.when(F.col("_inOld").isNull(), "insert")
-               .when(F.col("_inNew").isNull(), "delete")
-               .when(same, "unchanged").otherwise("update"))
-    return j.select(*keys, *values, change.alias("change"))
-
-
-def apply_dump(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The refreshed table (all keys except deleted ones) and the classified diff."""
-    diff = diff_by_key(current, incoming, keys)
-    refreshed = diff.filter(F.col("change") != "delete").drop("change")
-    return refreshed, diff
+    old = current.withColumn("_side", F.lit(1))
+    both = old.unionByName(incoming.withColumn("_side", F.lit(0)))
+    rows = both.groupBy(*incoming.columns).agg(F.sum("_side").alias("_old"), F.sum(1 - F.col("_side")).alias("_new"))
+    change = (F.when(F.sum("_old") == 0, "insert").when(F.sum("_new") == 0, "delete")
+               .when(F.bool_and(F.col("_old") == F.col("_new")), "unchanged").otherwise("update"))
+    return rows.groupBy(*keys).agg(change.alias("change"))
 
 
 def catalog_daily_refresh(spark: SparkSession, current: Catalog, dump: Catalog, out_root: str) -> DataFrame:
@@ -72,10 +59,10 @@ def catalog_daily_refresh(spark: SparkSession, current: Catalog, dump: Catalog,
         if name == "title_crew":
             # The cleaned crew table has one row per credit; its key is the pair.
             keys = ("tconst", "director")
-        refreshed, diff = apply_dump(old, new, keys)
+        # The dump is a full copy: its rows, repeats included, are the refreshed table.
         path = f"{out_root}/{name}"
-        refreshed.write.mode("overwrite").parquet(path)
-        counts = diff.groupBy().pivot("change", ["insert", "update", "delete", "unchanged"]).count()
+        new.write.mode("overwrite").parquet(path)
+        counts = diff_by_key(old, spark.read.parquet(path), keys).groupBy().pivot("change", ["insert", "update", "delete", "unchanged"]).count()
         row = (counts.crossJoin(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rowsAfter")))
                .select(F.lit(name).alias("table"),
                        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(a) for c, a in

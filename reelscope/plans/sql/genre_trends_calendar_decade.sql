@@ -18,7 +18,7 @@ year_stats AS (
 rolling AS (
     SELECT genre, startYear,
            avg(y) OVER (PARTITION BY genre ORDER BY startYear RANGE BETWEEN 9 PRECEDING AND CURRENT ROW) AS cur,
-           avg(y) OVER (PARTITION BY genre ORDER BY startYear RANGE BETWEEN 10 PRECEDING AND 1 PRECEDING) AS prev
+           avg(y) OVER (PARTITION BY genre ORDER BY startYear RANGE BETWEEN 19 PRECEDING AND 10 PRECEDING) AS prev
     FROM year_stats WHERE startYear IS NOT NULL
 ),
 best AS (

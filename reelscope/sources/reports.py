@@ -28,11 +28,12 @@ def report_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
     ``overwrite=True`` (used for outputs under a folder this library claimed).
     """
     (df.coalesce(1).write.mode("overwrite" if overwrite else "errorifexists")
-       .option("header", "true").option("emptyValue", "")
+       .option("header", "true").option("emptyValue", "").option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
        .csv(path))
 
 
 def report_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a saved report back with its declared, typed schema."""
-    return (spark.read.option("header", "true").option("enforceSchema", "false")
+    return (spark.read.option("header", "true").option("enforceSchema", "false").option("escape", '"')
             .schema(schema).csv(path))

@@ -6,14 +6,14 @@ from reelscope.plans import directors, genres
 from tests.catalog_builder import MovieFactory, catalog
 
 
-def test_calendar_decade_trend_ties_to_the_earlier_year(spark):
+def test_calendar_decades_do_not_overlap(spark):
     m = MovieFactory()
     for year, rating in ((2000, "5.0"), (2010, "6.0"), (2015, "8.0")):
         m.add(year, "War", rating)
     cat = catalog(spark, title_basics=m.basics, title_ratings=m.ratings)
     got = [tuple(r) for r in genres.genre_trends_calendar_decade(cat, min_titles=1).collect()]
-    # 2010: 6 over 2001-2010 against 5 over 2000-2009; 2015: 7 against 6. Both rise by 1.
-    assert got == [("War", "2001-2010", 5.0, 6.0, 1.0)]
+    # 2010: 6 over 2001-2010 against 5 over 1991-2000; 2015: 7 over 2006-2015 against 5 over 1996-2005.
+    assert got == [("War", "2006-2015", 5.0, 7.0, 2.0)]
 
 
 def test_genre_specialists(spark):
