@@ -147,15 +147,19 @@ def encoded_words(words: DataFrame, model: PieceModel) -> DataFrame:
     return path.select("word_id", F.flatten(F.transform("path", ids)).alias("ids"))
 
 
-def _by_broadcast(texts: DataFrame, words: DataFrame) -> DataFrame:
+def _by_broadcast(texts: DataFrame, words: DataFrame, pieces_known: int) -> DataFrame:
     """Look every word up in a broadcast table of sorted word ids."""
-    table = words.orderBy("word_id").toArrow().combine_chunks()
-    lists = table["ids"].combine_chunks()
-    shared = texts.sparkSession.sparkContext.broadcast((
-        table["word_id"].to_numpy(), lists.offsets.to_numpy(), lists.values.to_numpy()))
+    # One column at a time, so that the driver never holds the whole table.
+    context, rows = texts.sparkSession.sparkContext, words.orderBy("word_id")
+    word_ids = context.broadcast(rows.select("word_id").toArrow()["word_id"].to_numpy())
+    kind = "smallint" if pieces_known <= 1 << 15 else "int"
+    lists = rows.select(F.col("ids").cast(f"array<{kind}>").alias("ids")).toArrow()["ids"].combine_chunks()
+    piece_ids = context.broadcast((lists.offsets.to_numpy(), lists.values.to_numpy()))
+    del lists
+    pa.default_memory_pool().release_unused()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, offsets, ids = shared.value
+        known, (offsets, ids) = word_ids.value, piece_ids.value
         for batch in batches:
             for piece in pieces(batch["text"]):
                 start, end = _word_borders(piece)
@@ -167,7 +171,7 @@ def _by_broadcast(texts: DataFrame, words: DataFrame) -> DataFrame:
                 rows = batch.slice(piece.first, len(piece.bounds) - 1)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": rows["doc_id"], "text_hash": rows["text_hash"],
-                    "ids": pa.ListArray.from_arrays(bounds, pa.array(ids[at]))})
+                    "ids": pa.ListArray.from_arrays(bounds, pa.array(ids[at].astype(np.int32)))})
 
     return texts.mapInArrow(encode, "doc_id bigint, text_hash bigint, ids array<int>")
 
@@ -206,7 +210,9 @@ def encoded_texts(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BRO
     tasks = max(1, words.count() // TASK_WORDS)
     encoded = stored(encoded_words(words.repartition(tasks, "word_id"), model), "encoded-words")
     size = encoded.agg(F.sum(F.size("ids") * 4 + 12)).first()[0] or 0
-    return _by_broadcast(texts, encoded) if size <= broadcast_bytes else _by_join(texts, encoded)
+    if size <= broadcast_bytes:
+        return _by_broadcast(texts, encoded, len(model.pieces))
+    return _by_join(texts, encoded)
 
 
 def decoded_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:
