@@ -66,6 +66,11 @@ def list_items(c: Column | str, sep: str = ",") -> Column:
     return F.split(_col(c), sep)
 
 
+def distinct_items(c: Column | str, sep: str = ",") -> Column:
+    """The non-empty items of a comma-joined field in listed order, repeats once; NULL stays NULL."""
+    return F.array_distinct(F.filter(list_items(c, sep), lambda item: item != ""))
+
+
 def default_if_null(c: Column | str, default: int) -> Column:
     """The parsed integer, or ``default`` when the raw value is NULL."""
     raw = _col(c)

@@ -1,7 +1,7 @@
 """Runnable jobs: one function per analysis, taking ``(spark, root)``.
 
 ``root`` is the folder holding the catalog tables (``title_basics.parquet``
-and so on, plus ``rating_feed.parquet``). Each job loads what it needs, runs
+and so on, or the tab-separated dumps, plus ``rating_feed.parquet``). Each job loads what it needs, runs
 its plan and returns the result DataFrame without collecting it. Jobs that
 write output put it under the session's shared checkpoint folder
 (``spark.checkpoint.dir``) in a fresh sub-folder per run.
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.plans import (
-    catalog_io, cleaning, directors, feed, genres, localization, model, network, quality, series)
+    catalog_io, cleaning, directors, feed, genres, localization, model, network, quality, series, titles)
 from reelscope.session import reliable_checkpoint, scratch_path
 from reelscope.streaming import ratings as streaming
 from reelscope.sources.catalog import load_catalog, rating_feed
@@ -193,6 +193,10 @@ def series_season_summary(spark: SparkSession, root: str) -> DataFrame:
     return series.series_season_summary(_cat(spark, root))
 
 
+def series_season_ratings(spark: SparkSession, root: str) -> DataFrame:
+    return series.series_season_ratings(_cat(spark, root))
+
+
 def series_episode_gaps(spark: SparkSession, root: str) -> DataFrame:
     return series.series_episode_gaps(_cat(spark, root))
 
@@ -253,6 +257,25 @@ def director_market_reach(spark: SparkSession, root: str) -> DataFrame:
     return localization.director_market_reach(_cat(spark, root))
 
 
+def localization_opportunities(spark: SparkSession, root: str) -> DataFrame:
+    return localization.localization_opportunities(_cat(spark, root))
+
+
+# Titles.
+
+def duplicate_titles(spark: SparkSession, root: str) -> DataFrame:
+    return titles.duplicate_titles(_cat(spark, root))
+
+
+def creative_partnerships(spark: SparkSession, root: str) -> DataFrame:
+    return titles.creative_partnerships(_cat(spark, root))
+
+
+def title_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide title table that other jobs read."""
+    return titles.write_title_mart(_cat(spark, root), scratch_path(spark, "title_mart"))
+
+
 # Data quality.
 
 def catalog_quality_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -314,6 +337,10 @@ def vote_velocity_top(spark: SparkSession, root: str) -> DataFrame:
     return feed.vote_velocity_top(rating_feed(spark, root))
 
 
+def vote_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return feed.vote_forecast(rating_feed(spark, root))
+
+
 def feed_heavy_titles(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_heavy_titles(rating_feed(spark, root))
 
@@ -390,6 +417,13 @@ def ratings_stream_watermarked_daily(spark: SparkSession, root: str) -> DataFram
                        streaming.start_watermarked_daily_stream, streaming.read_watermarked_daily)
 
 
+def genre_pulse_stream(spark: SparkSession, root: str) -> DataFrame:
+    def start(stream: DataFrame, out: str, checkpoint: str):
+        return streaming.start_genre_pulse_stream(stream, _cat(spark, root).title_basics, out, checkpoint)
+
+    return _run_stream(spark, root, "genre_pulse_stream", start, streaming.read_genre_pulse)
+
+
 # Rating model.
 
 def rating_model_from_metadata(spark: SparkSession, root: str) -> DataFrame:

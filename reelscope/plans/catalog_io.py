@@ -8,6 +8,8 @@ after a lost executor fails the job) replaces its own earlier output.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from reelscope.functions import parse_double, parse_int
 from reelscope.operators.ranking import chart_series
 from reelscope.plans import directors, genres, localization, series
 from reelscope.plans.cleaning import director_credits
-from reelscope.plans.quality import column_profile
+from reelscope.plans.quality import catalog_quality_profile, column_profile
 from reelscope.session import claim_output_root
 from reelscope.sources.catalog import Catalog
 from reelscope.sources.reports import report_csv, report_scan, report_show
@@ -158,3 +160,21 @@ def genre_trend_chart_series(spark: SparkSession, saved_report_a: str) -> DataFr
     w = Window.orderBy(F.desc_nulls_last("bestIncrease"), F.asc("genre"))
     return (pairs.select(F.row_number().over(w).alias("position"), "genre", "bestIncrease")
                  .orderBy("position"))
+
+
+def catalog_figures(spark: SparkSession, cat: Catalog, out_root: str) -> DataFrame:
+    """The figures of the four reports, the ingestion and the quality profile as ``job, label, value`` rows.
+
+    The typed tables of the ingestion are written under ``out_root``.
+    """
+    frames = dict(zip(("top_genre_trends", "top_directors", "top_series_benchmark"), four_reports(cat)))
+    figures = [(job, df, F.col(label), value) for (job, df), (label, value) in zip(frames.items(), (
+        ("genre", "bestIncrease"), ("primaryName", "avgRating"), ("primaryTitle", "ratingDiff")))]
+    figures += [
+        ("localization_share", localization.localization_metric_summary(cat), F.col("metric"), "value"),
+        ("catalog_ingest", catalog_ingest(spark, cat, out_root), F.col("table"), "rowsWritten"),
+        ("catalog_quality_profile", catalog_quality_profile(cat), F.concat_ws(".", "table", "column"), "nulls"),
+    ]
+    rows = [df.select(F.lit(job).alias("job"), label.alias("label"), F.col(value).cast("double").alias("value"))
+            for job, df, label, value in figures]
+    return reduce(DataFrame.unionByName, rows)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions import list_items, parse_double, parse_int
+from reelscope.functions.columns import distinct_items
 
 
 def clean_titles(title_basics: DataFrame) -> DataFrame:
@@ -34,6 +35,25 @@ def clean_ratings(title_ratings: DataFrame) -> DataFrame:
                     parse_int("numVotes").alias("numVotes")))
 
 
+def usable_ratings(title_ratings: DataFrame) -> DataFrame:
+    """One rating per title, from the rows in which rating and votes both parse.
+
+    Of several such rows the one with most votes counts, then the highest rating.
+    """
+    parsed = title_ratings.select("tconst", parse_double("averageRating").alias("averageRating"),
+                                  parse_int("numVotes").alias("numVotes"))
+    return (parsed.filter(F.col("averageRating").isNotNull() & F.col("numVotes").isNotNull())
+                  .groupBy("tconst").agg(F.max(F.struct("numVotes", "averageRating")).alias("_best"))
+                  .select("tconst", "_best.averageRating", "_best.numVotes"))
+
+
+def crew_lists(title_crew: DataFrame) -> DataFrame:
+    """One row per title with its distinct ``directors`` and ``writers`` in listed order."""
+    return (title_crew.groupBy("tconst").agg(F.max(F.struct("directors", "writers")).alias("_crew"))
+                      .select("tconst", distinct_items("_crew.directors").alias("directors"),
+                              distinct_items("_crew.writers").alias("writers")))
+
+
 def director_credits(title_crew: DataFrame) -> DataFrame:
     """One ``(tconst, director)`` row per listed director, untrimmed, empties kept."""
     return (title_crew.filter(F.col("directors").isNotNull())

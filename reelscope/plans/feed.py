@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.operators.relational import latest_by_key
+from reelscope.operators.relational import join_scalar, latest_by_key
 from reelscope.plans.series import best_rating_per_title
+from reelscope.session import reliable_checkpoint
 
 FEED_COLUMNS = ["eventId", "tconst", "averageRating", "numVotes", "snapshotAt", "receivedAt"]
 
@@ -132,6 +133,30 @@ def vote_velocity_top(feed: DataFrame, k: int = 20) -> DataFrame:
     return per.orderBy(F.desc("gain"), F.asc("tconst")).limit(k)
 
 
+def vote_forecast(feed: DataFrame, days: int = 14) -> DataFrame:
+    """Forecast each title's votes for the last ``days`` days of the feed from the days before.
+
+    Votes are taken to grow at one common rate around a level of each title,
+    on a log scale. Both follow from sums per title (least squares), so titles
+    with few snapshots profit from all others and a single odd snapshot, such
+    as the latest one, has little weight.
+    """
+    latest = feed.agg(F.max(utc_day("snapshotAt")).alias("_latest"))
+    closes = ratings_daily_close(feed).filter(F.col("numVotes").isNotNull())
+    daily = reliable_checkpoint(join_scalar(closes, latest).select(
+        "tconst", "day", "numVotes", F.date_diff("day", "_latest").cast("double").alias("x"),
+        F.log1p(F.greatest("numVotes", F.lit(0))).alias("y")))
+    known = (daily.filter(F.col("x") <= -days).groupBy("tconst")
+             .agg(F.max_by("numVotes", "day").alias("lastVotes"), F.avg("x").alias("_x"), F.avg("y").alias("_y"),
+                  F.covar_pop("x", "y").alias("_xy"), F.var_pop("x").alias("_xx"), F.count(F.lit(1)).alias("_n")))
+    rate = known.agg(F.coalesce(F.try_divide(F.sum(F.col("_xy") * F.col("_n")), F.sum(F.col("_xx") * F.col("_n"))),
+                                F.lit(0.0)).alias("_rate"))
+    expected = F.expm1(F.col("_y") + F.col("_rate") * (F.col("x") - F.col("_x")))
+    return (join_scalar(daily.filter(F.col("x") > -days).join(known, "tconst"), rate)
+            .select("tconst", "day", F.col("numVotes").alias("actualVotes"), "lastVotes",
+                    F.greatest(expected, F.lit(0.0)).alias("forecastVotes")))
+
+
 def feed_heavy_titles(feed: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Titles holding at least ``min_share`` of all feed rows, with their row counts.
 

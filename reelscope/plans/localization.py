@@ -7,16 +7,15 @@ from directors whose rated movies outside the genre never fell below a floor.
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.functions import list_items, parse_int, round_half_up
-from reelscope.operators.relational import conditional_share, unpivot_metrics
-from reelscope.plans.cleaning import clean_ratings, director_credits, movies
+from reelscope.operators.relational import conditional_share, join_scalar, unpivot_metrics
+from reelscope.plans.cleaning import clean_ratings, director_credits, movies, usable_ratings
 from reelscope.sources.catalog import Catalog
 
 
@@ -158,13 +157,14 @@ def title_market_reach(cat: Catalog) -> DataFrame:
                  F.count_distinct("ordering").alias("akaRows")))
 
 
-@F.pandas_udf(T.StringType())
-def nfkc(s: pd.Series) -> pd.Series:
-    """Unicode NFKC normal form, applied to Arrow batches (Spark has no built-in)."""
-    return s.map(lambda v: unicodedata.normalize("NFKC", v) if isinstance(v, str) else v)
+@F.arrow_udf(T.StringType())
+def nfkc(texts: pa.Array) -> pa.Array:
+    """Unicode NFKC normal form of whole Arrow batches (Spark has no built-in)."""
+    return pc.utf8_normalize(texts, form="NFKC")
 
 
-def _normalize_title(c: str) -> F.Column:
+def normalized_title(c: str) -> Column:
+    """A title for comparison: NFKC, lower case, trimmed, runs of white space as one blank."""
     folded = F.lower(nfkc(F.col(c)))
     return F.trim(F.regexp_replace(folded, r"\s+", " "))
 
@@ -173,9 +173,10 @@ def aka_same_as_primary(cat: Catalog) -> DataFrame:
     """Per market, the share of localized titles equal to the primary title after
     Unicode NFKC normalisation, lower-casing and white-space folding."""
     loc = (_localized_rows(cat).dropDuplicates(["titleId", "ordering"])
-           .select("titleId", "region", "title"))
-    titles = cat.title_basics.select(F.col("tconst").alias("titleId"), "primaryTitle")
-    same = _normalize_title("title") == _normalize_title("primaryTitle")
+           .select("titleId", "region", normalized_title("title").alias("title")))
+    titles = cat.title_basics.select(F.col("tconst").alias("titleId"),
+                                     normalized_title("primaryTitle").alias("primaryTitle"))
+    same = F.col("title") == F.col("primaryTitle")
     return (loc.join(titles, "titleId")
                .groupBy("region")
                .agg(F.count(F.lit(1)).alias("akas"), F.count_if(same).alias("unchanged"))
@@ -201,3 +202,25 @@ def director_market_reach(cat: Catalog, min_movies: int = 5) -> DataFrame:
                       .select("director", "movies",
                               F.coalesce("localizedMovies", F.lit(0)).alias("localizedMovies"),
                               F.coalesce("markets", F.lit(0)).alias("markets")))
+
+
+def localization_opportunities(cat: Catalog, min_votes: int = 1000, k: int = 10) -> DataFrame:
+    """Per market, the ``k`` best-rated movies with enough votes that have no localized title there.
+
+    Each movie carries the list of its markets and is expanded by the ones it
+    lacks; both lists are as short as the list of region codes. The rank limit
+    applies within each task first, so a market never gathers all movies.
+    """
+    localized = _localized_rows(cat).select(F.col("titleId").alias("tconst"), "region")
+    every = localized.agg(F.collect_set("region").alias("_every"))
+    own = localized.groupBy("tconst").agg(F.collect_set("region").alias("_own"))
+    films = (cat.title_basics.filter(F.col("titleType") == "movie").select("tconst", "primaryTitle").distinct()
+             .join(usable_ratings(cat.title_ratings).filter(F.col("numVotes") >= min_votes), "tconst")
+             .join(own, "tconst", "left")
+             .withColumn("_own", F.coalesce("_own", F.array().cast("array<string>"))))
+    missing = join_scalar(films, every).select(
+        F.explode(F.array_except("_every", "_own")).alias("region"), "tconst", "primaryTitle", "averageRating",
+        "numVotes", F.size("_own").cast("bigint").alias("otherMarkets"))
+    best_first = Window.partitionBy("region").orderBy(F.desc("averageRating"), F.desc("numVotes"), "tconst")
+    return (missing.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
+                   .select("region", "rank", "tconst", "primaryTitle", "averageRating", "numVotes", "otherMarkets"))

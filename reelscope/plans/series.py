@@ -15,7 +15,7 @@ from reelscope.functions import (
 from reelscope.operators.ranking import top_k
 from reelscope.operators.relational import (
     global_avg, join_above_mean, join_anti, join_scalar, latest_by_key)
-from reelscope.plans.cleaning import clean_ratings
+from reelscope.plans.cleaning import clean_ratings, usable_ratings
 from reelscope.sources.catalog import Catalog
 
 
@@ -132,6 +132,25 @@ def series_season_summary(cat: Catalog) -> DataFrame:
         F.max("ep").alias("maxEpisode"), F.count_distinct("ep").alias("distinctNumbers"))
 
 
+def series_season_ratings(cat: Catalog) -> DataFrame:
+    """Mean episode rating of every season with a rated episode, and the change from the season before.
+
+    Each rated episode weighs the same. The window runs over seasons, so a
+    long-running daily series brings few rows to its task.
+    """
+    episodes = (cat.title_episode.select("tconst", "parentTconst", parse_int("seasonNumber").alias("season"))
+                                 .filter(F.col("season").isNotNull()))
+    seasons = (episodes.join(usable_ratings(cat.title_ratings), "tconst", "left")
+                       .groupBy("parentTconst", "season")
+                       .agg(F.count(F.lit(1)).alias("episodes"), F.count("averageRating").alias("ratedEpisodes"),
+                            F.sum("numVotes").alias("votes"), F.avg("averageRating").alias("_mean"))
+                       .filter(F.col("ratedEpisodes") > 0))
+    w = Window.partitionBy("parentTconst").orderBy("season")
+    return seasons.select("parentTconst", "season", "episodes", "ratedEpisodes", "votes",
+                          round_half_up("_mean").alias("avgRating"), F.lag("season").over(w).alias("previousSeason"),
+                          round_half_up(F.col("_mean") - F.lag("_mean").over(w)).alias("change"))
+
+
 def series_episode_gaps(cat: Catalog) -> DataFrame:
     """Seasons whose episode numbering has holes.
 

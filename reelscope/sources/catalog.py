@@ -49,11 +49,16 @@ def tsv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return bind_by_name(df, schema) if schema is not None else df
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def raw_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One raw catalog table under ``root``, bound by name to its all-string schema.
 
     ``fmt='parquet'`` reads ``{root}/{name}.parquet``; ``fmt='tsv'`` reads the
-    public dump file name (``title.basics.tsv`` and so on) under ``root`` as
+    public dump file name (``title.basics.tsv`` or ``title.basics.tsv.gz`` and so on) as
     plain tab-separated text: no quoting, ``\\N`` as NULL, everything else
     verbatim.
     """
@@ -64,7 +69,8 @@ def raw_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -
     if fmt == "tsv":
         from reelscope.sources.tsv import tsv_read_exact
 
-        return tsv_read_exact(spark, f"{root}/{TSV_FILE_NAMES[name]}", schema)
+        path = f"{root}/{TSV_FILE_NAMES[name]}"
+        return tsv_read_exact(spark, path if _exists(spark, path) else f"{path}.gz", schema)
     raise ValueError(f"unknown catalog format {fmt!r}")
 
 
@@ -92,8 +98,14 @@ class Catalog:
         return Catalog(**{**self.tables(), **tables})
 
 
-def load_catalog(spark: SparkSession, root: str, fmt: str = "parquet") -> Catalog:
-    """Load all six catalog tables from one folder (any Hadoop-readable URI)."""
+def load_catalog(spark: SparkSession, root: str, fmt: str | None = None) -> Catalog:
+    """Load all six catalog tables from one folder (any Hadoop-readable URI).
+
+    Without ``fmt`` the folder is read as Parquet if it holds
+    ``title_basics.parquet``, and as tab-separated dumps otherwise.
+    """
     if not root:
         raise ValueError("a catalog folder is required")
+    if fmt is None:
+        fmt = "parquet" if _exists(spark, f"{root.rstrip('/')}/title_basics.parquet") else "tsv"
     return Catalog(**{name: raw_table(spark, root, name, fmt) for name in CATALOG_TABLES})

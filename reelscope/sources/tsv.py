@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 NULL_MARK = "\\N"
 
 
-def tsv_write(df: DataFrame, path: str, overwrite: bool = False) -> None:
+def tsv_write(df: DataFrame, path: str, overwrite: bool = False, compression: str = "none") -> None:
     """Write string columns as tab-separated text with a header line per file.
 
     Nothing is quoted, escaped or trimmed, NULL is written as ``\\N`` and an
@@ -27,6 +27,7 @@ def tsv_write(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """
     (df.write.mode("overwrite" if overwrite else "errorifexists")
        .option("header", "true").option("sep", "\t").option("nullValue", NULL_MARK)
+       .option("compression", compression)
        .option("emptyValue", "").option("quote", "").option("escape", "")
        .option("quoteAll", "false").option("escapeQuotes", "false")
        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
