@@ -82,9 +82,8 @@ def localization_share_matrix(cat: Catalog, min_floor: float = 6) -> DataFrame:
 
     A director's floor depends on the genre, so floors are computed only for
     the (director, genre) pairs that localized movies actually need: each
-    needed pair meets the director's rated movies by an equi-join on the
-    director, and the genre test runs on those rows. The expansion per
-    director is bounded by the genres it needs, never a cross product.
+    needed pair meets the director's lowest rating for each list of genres,
+    and the genre test runs on those few rows, however many movies a director has.
     """
     keys = (cat.title_akas
             .filter(F.col("region").isNotNull() & (F.col("region") != "")
@@ -97,7 +96,8 @@ def localization_share_matrix(cat: Catalog, min_floor: float = 6) -> DataFrame:
     localized = (rated_movie_pairs.join(keys, "tconst")
                  .select("region", "director", F.explode(list_items("genres")).alias("genre")))
     needed = localized.select("director", "genre").distinct()
-    floors = (needed.join(rated_movie_pairs.select("director", "genres", "averageRating"), "director")
+    lowest = rated_movie_pairs.groupBy("director", "genres").agg(F.min("averageRating").alias("averageRating"))
+    floors = (needed.join(lowest, "director")
                     .filter(~F.col("genres").contains(F.col("genre")))
                     .groupBy("director", "genre").agg(F.min("averageRating").alias("minRating")))
     # Pairs whose director has no movie outside the genre drop out, as in report D.

@@ -50,7 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelscope-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
     if not root:
