@@ -190,9 +190,13 @@ def _by_join(texts: DataFrame, words: DataFrame) -> DataFrame:
                     "word_id": range_hash(range_sums(piece.data), start, end).view(np.int64)})
 
     placed = texts.mapInArrow(occurrences, "doc_id bigint, text_hash bigint, place bigint, word_id bigint")
-    return (placed.distinct().join(words, "word_id").groupBy("doc_id", "text_hash")
+    # Repeated rows are put together once and then given back as often as they came.
+    return (placed.groupBy("doc_id", "text_hash", "place", "word_id").agg(F.count(F.lit(1)).cast("int").alias("rows"))
+                  .join(words, "word_id").groupBy("doc_id", "text_hash")
                   .agg(F.flatten(F.transform(F.sort_array(F.collect_list(F.struct("place", "ids"))),
-                                             lambda w: w["ids"])).alias("ids")))
+                                             lambda w: w["ids"])).alias("ids"), F.first("rows").alias("rows"))
+                  .withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
+                  .select("doc_id", "text_hash", "ids"))
 
 
 def encoded_texts(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:

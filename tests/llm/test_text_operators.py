@@ -115,5 +115,6 @@ def test_round_trip_of_both_ways_to_encode(spark):
     docs = documents(spark, odd_texts())
     for limit in (piece_encoding.BROADCAST_BYTES, 0):
         decoded = piece_encoding.decoded_texts(piece_encoding.encoded_texts(docs, model, limit), model)
-        assert {(r.doc_id, r.text) for r in decoded.collect()} == {(i, t or "") for i, t in odd_texts()}
+        assert (sorted((str(r.doc_id), r.text) for r in decoded.collect())
+                == sorted((str(i), t or "") for i, t in odd_texts()))
     assert piece_encoding.encoded_texts(docs.limit(0), model).count() == 0
