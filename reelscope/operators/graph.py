@@ -15,10 +15,13 @@ iteration (how many labels changed, or whether the frontier is empty).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.session import reliable_checkpoint as _save
+from reelscope.session import scratch_path
 
 
 def connected_components(members: DataFrame, group: str = "group", node: str = "node") -> DataFrame:
@@ -79,6 +82,18 @@ def bfs_hops(members: DataFrame, source: DataFrame, group: str = "group", node:
     return visited.select(F.col("n").alias(node), "hops")
 
 
+def bucketed_table(df: DataFrame, key: str, buckets: int) -> str:
+    """Save ``df`` in the shared folder as a table bucketed by ``key`` and return the table's name.
+
+    A checkpoint forgets how its rows were partitioned; a bucketed table does
+    not, so joins on ``key`` leave its rows where they are.
+    """
+    name = f"bucketed_{uuid.uuid4().hex[:12]}"
+    (df.repartition(buckets, key).write.option("path", scratch_path(df.sparkSession, name))
+       .bucketBy(buckets, key).sortBy(key).saveAsTable(name))
+    return name
+
+
 def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """PageRank over an undirected graph, with dangling mass spread evenly.
 
@@ -86,24 +101,22 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
     each direction as ``src, dst``. Iterates until no score moves by more
     than ``tol``. Returns ``node, degree, score``; scores sum to 1.
 
-    Links are hash-partitioned by source and ranks by node with the same
-    partition count, and checkpoints keep that partitioning, so each round
-    joins ranks to links without moving the links; only the partially
-    aggregated contributions are shuffled.
+    Links are kept in a table bucketed by source, so a round never moves them:
+    only the ranks and the partially aggregated contributions are shuffled.
     """
     spark = nodes.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     base = _save(nodes.select("node").distinct()
                  .join(degrees.withColumnRenamed("src", "node"), "node", "left")
-                 .select("node", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree"))
-                 .repartition(parts, "node"))
+                 .select("node", F.coalesce("degree", F.lit(0)).cast("bigint").alias("degree")))
     n = base.count()
     if n == 0:
         return spark.createDataFrame([], "node string, degree bigint, score double")
-    links = _save(links.join(base.withColumnRenamed("node", "src"), "src")
-                       .select(F.col("src").alias("node"), "dst", (F.lit(1.0) / F.col("degree")).alias("w"))
-                       .repartition(parts, "node"))
+    weighted = (links.join(base.withColumnRenamed("node", "src"), "src")
+                     .select(F.col("src").alias("node"), "dst", (F.lit(1.0) / F.col("degree")).alias("w")))
+    table = bucketed_table(weighted, "node", parts)
+    links = spark.table(table)
     ranks = _save(base.withColumn("score", F.lit(1.0 / n)))
     while True:
         dangling = ranks.filter(F.col("degree") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("dm"))
@@ -120,4 +133,5 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tol: flo
         delta = new.agg(F.max(F.abs(F.col("score") - F.col("old")))).first()[0]
         ranks = new.select("node", "degree", "score")
         if delta is None or delta <= tol:
+            spark.sql(f"DROP TABLE {table}")
             return ranks

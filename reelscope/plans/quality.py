@@ -29,8 +29,9 @@ def column_profile(df: DataFrame, table: str) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(df.columns):
         col = F.col(c)
-        blank = col.isNotNull() & (F.regexp_replace(col, r"^\s+|\s+$", "") == "")
-        padded = col.isNotNull() & col.rlike(r"^\s|\s$")
+        stripped = F.btrim(col, F.lit(" \t\n\x0b\f\r"))
+        blank = col.isNotNull() & (stripped == "")
+        padded = col.isNotNull() & (F.length(stripped) < F.length(col))
         trimmed = F.trim(col)
         if c in ints:
             bad = col.isNotNull() & ~blank & ~trimmed.rlike(INT_PATTERN) | (

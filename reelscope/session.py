@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -13,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 # partitions, so a high shuffle-partition count is safe for small inputs and
 # keeps partitions near the advisory size for large ones. Scans split files
 # into 256 MiB pieces. RocksDB keeps streaming state off the JVM heap. UTC
-# keeps the rating feed's day boundaries stable.
+# keeps the rating feed's day boundaries stable. Checkpoints that nothing refers
+# to any more are deleted, so iterative jobs keep only their last rounds.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -85,15 +86,6 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be handed to Python APIs."""
-    if path.startswith("file:"):
-        path = path[5:]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 OUTPUT_MARKER = "_reelscope_output"
 
 

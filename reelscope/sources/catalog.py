@@ -40,15 +40,6 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def tsv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a tab-separated dump with a header; every column arrives as a string.
-
-    When ``schema`` is given it is applied by column name after the read.
-    """
-    df = spark.read.options(**TSV_OPTIONS).csv(path)
-    return bind_by_name(df, schema) if schema is not None else df
-
-
 def _exists(spark: SparkSession, path: str) -> bool:
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from reelscope import jobs
+from reelscope.operators.graph import bucketed_table
 
 
 def _crew(folder: str) -> pd.DataFrame:
@@ -100,3 +101,14 @@ def test_pagerank_matches_power_iteration(spark, folder):
     for v in nodes:
         assert got[v][0] == len(adj[v])
         assert abs(got[v][1] - rank[v]) < 1e-7
+
+
+def test_joins_leave_bucketed_links_in_place(spark):
+    links = spark.createDataFrame([("a", "b"), ("b", "a")], "node string, dst string")
+    ranks = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "node string, score double")
+    table = bucketed_table(links, "node", 8)
+    joined = spark.table(table).join(ranks.hint("merge"), "node")
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert joined.count() == 2
+    spark.sql(f"DROP TABLE {table}")

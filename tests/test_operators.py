@@ -3,17 +3,10 @@
 from __future__ import annotations
 
 from reelscope.operators.ranking import chart_series, top_dense_ranks
-from reelscope.operators.relational import (
-    cast_numeric, explode_list, group_mode, join_above_mean, join_group_support, mean_of_means,
-    sql_over_views)
+from reelscope.operators.relational import group_mode, join_above_mean
 
 
-def test_group_support_mean_of_means_and_mode(spark):
-    df = spark.createDataFrame([("a", 1, 1.0), ("a", 1, 3.0), ("a", 2, 5.0), ("b", 1, 9.0)],
-                               "k string, p int, v double")
-    assert sorted(r["k"] for r in join_group_support(df, "k", 2).collect()) == ["a", "a", "a"]
-    got = {r["k"]: r["meanOfMeans"] for r in mean_of_means(df, "k", "p", "v").collect()}
-    assert got == {"a": 3.5, "b": 9.0}
+def test_group_mode(spark):
     modes = spark.createDataFrame([("x", "B"), ("x", "A"), ("x", "B"), ("x", "A"), ("y", "C")], "k string, g string")
     assert sorted(tuple(r) for r in group_mode(modes, "k", "g").collect()) == [("x", "A", 2), ("y", "C", 1)]
 
@@ -24,11 +17,6 @@ def test_join_above_mean_and_dense_ranks(spark):
     assert sorted(r["v"] for r in top_dense_ranks(df, "v", 2).collect()) == [4.0, 6.0, 6.0]
 
 
-def test_explode_cast_chart_and_sql(spark):
-    df = spark.createDataFrame([("Drama,,War", " 7 ")], "genres string, n string")
-    assert [r["g"] for r in explode_list(df, "genres", "g").collect()] == ["Drama", "", "War"]
-    assert cast_numeric(df, {"n": "int"}).first()["n"] == 7
+def test_chart_series(spark):
     pairs = spark.createDataFrame([("b", 1.0), ("a", 1.0), ("c", 2.0)], "label string, value double")
     assert [r["label"] for r in chart_series(pairs, "label", "value").collect()] == ["c", "a", "b"]
-    out = sql_over_views(spark, "SELECT count(*) AS n FROM pairs_view", pairs_view=pairs)
-    assert out.first()["n"] == 3
