@@ -21,9 +21,11 @@ from reelscope.llm.textbytes import Piece, mix, pieces, range_hash, range_sums
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
-# A line is page furniture when more documents of a host hold it than both limits.
+# A line is page furniture when more documents of a host hold it than both limits,
+# or more than the highest number that the share may ask for on a large host.
 LINE_DOCUMENTS = 20
 LINE_SHARE = 0.02
+LINE_DOCUMENTS_MOST = 1000
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -112,32 +114,27 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def judged_documents(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS,
-                     line_documents: int = LINE_DOCUMENTS, line_share: float = LINE_SHARE) -> DataFrame:
+                     line_documents: int = LINE_DOCUMENTS, line_share: float = LINE_SHARE,
+                     line_documents_most: int = LINE_DOCUMENTS_MOST) -> DataFrame:
     """Measures and verdict of every row.
 
     Returns ``doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, boilerplate_words, kept``. A null text has no
-    words and fails; null hosts form one host. Copies of a text, and texts that
-    differ in a few lines only, count as one document for the line limits, so a
-    good text is not lost for having been copied.
+    words and fails; null hosts form one host. Texts with the same set of lines
+    count as one document for the line limits, so a good text is not lost for
+    having been copied.
     """
     texts = with_row_key(docs.withColumn("host", F.col(host)), "host")
     measured = stored(texts.mapInArrow(_measure_batches, _MEASURED), "measured")
-    # Documents that share nearly all lines nearly always share the lowest or the
-    # highest line hash, so counting those counts each family of copies once.
-    per_line = (measured.withColumn("low", F.array_min("lines")).withColumn("high", F.array_max("lines"))
-                        .select("host", "low", "high", F.explode(F.array_distinct("lines")).alias("line")))
-    families = [per_line.select("host", "line", end).distinct().groupBy("host", "line")
-                        .agg(F.count(F.lit(1)).alias(f"{end}s"))
-                        .filter(F.col(f"{end}s") > line_documents) for end in ("low", "high")]
+    # Copies hold the same set of lines and count as one document.
+    copies = F.xxhash64(F.array_sort(F.array_distinct("lines")))
+    holders = (measured.select("host", copies.alias("lines_hash"), F.explode("lines").alias("line")).distinct()
+                       .groupBy("host", "line").agg(F.count(F.lit(1)).alias("holders"))
+                       .filter(F.col("holders") > line_documents))
     hosts = measured.groupBy(F.col("host").alias("_host")).agg(F.count(F.lit(1)).alias("documents"))
-    shared = families[0].withColumnsRenamed({"host": "_h", "line": "_l"})
-    shared = (families[1].join(shared, F.col("host").eqNullSafe(F.col("_h")) & (F.col("line") == F.col("_l")), "full")
-                         .select(F.coalesce("host", "_h").alias("host"), F.coalesce("line", "_l").alias("line"),
-                                 F.greatest("lows", "highs").alias("families")))
-    furniture = stored(shared.join(hosts, F.col("host").eqNullSafe(F.col("_host")))
-                             .filter(F.col("families") > F.col("documents") * line_share)
-                             .select(F.col("host").alias("_host"), F.col("line").alias("_line")), "shared-lines")
+    limit = F.least(F.col("documents") * line_share, F.lit(line_documents_most))
+    furniture = stored(holders.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).filter(F.col("holders") > limit)
+                              .select(F.col("host").alias("_host"), F.col("line").alias("_line")), "shared-lines")
     lost = (measured.select("doc_id", "text_hash", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
                     .join(furniture, F.col("host").eqNullSafe(F.col("_host")) & (F.col("l.lines") == F.col("_line")))
                     .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("_host"))

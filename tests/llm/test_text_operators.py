@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from reelscope.llm import html_text, piece_encoding, quality_rules, token_counts, toxicity
 from tests.llm.corpus_rows import documents, odd_texts, words
@@ -47,6 +48,19 @@ def test_documents_of_shared_lines_only_are_depleted(spark):
     assert all(r.kept for i, r in rows.items() if i != 100)
 
 
+def test_pages_of_mostly_shared_lines_are_depleted(spark):
+    menu = [" ".join(words(i, 6, 9999)) for i in range(40)]
+    texts = [(i, "\n".join([*menu, f"own{i} line"])) for i in range(300)]
+    texts += [(1000 + i, " ".join(words(500 + i, 30, 9999))) for i in range(300)]
+    docs = documents(spark, texts).withColumn("source", F.lit("s"))
+    rows = quality_rules.judged_documents(docs).collect()
+    assert all(r.boilerplate_words == (240 if r.doc_id < 1000 else 0) and r.kept == (r.doc_id >= 1000) for r in rows)
+    # Half of the documents hold the menu; a share of more than that is asked for only up to the highest limit.
+    assert all(r.kept for r in quality_rules.judged_documents(docs, line_share=0.6).collect())
+    rows = quality_rules.judged_documents(docs, line_share=0.6, line_documents_most=250).collect()
+    assert all(r.kept == (r.doc_id >= 1000) for r in rows)
+
+
 def test_toxicity_on_held_out_documents(spark):
     insults = ["vileword", "nastyword", "badword"]  # made up for this test
     texts = [(i, " ".join([*words(i, 40), *(insults[:1 + i % 3] if i % 5 == 0 else [])])) for i in range(600)]
