@@ -2,7 +2,8 @@
 
 The standard library's parser reads a page once and turns it into blocks of
 text. Blocks inside menus, footers, adverts and the like are dropped by their
-element or its class. The others are ranked by how much text they have for each
+element or its class, unless a class marks an element that holds most of the
+article. The others are ranked by how much text they have for each
 tag; the ratios are smoothed along the page, and blocks over the threshold are
 taken for content. The innermost element that holds nearly all of that content
 is the article, and all of its blocks are kept, short ones too.
@@ -14,6 +15,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
     summary table tbody td tfoot th thead title tr ul""".split())
 CONTAINERS = frozenset("article body div html main section table td".split())
 # Elements, and words in class, id and role attributes, that mark text around the article.
-FURNITURE = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object script select
+FURNITURE = frozenset("""aside button canvas dialog footer head iframe menu nav noscript object script select
     style svg template textarea title""".split())
 FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation
@@ -34,41 +36,62 @@ FURNITURE_NAMES = frozenset("""ad ads advert advertisement adverts alert banner
     sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 # These stand around the article, but may also head the article itself.
 HEADS = frozenset(["header"])
+# Elements that are furniture unless they hold most of the article, as forms around a whole page do.
+DOUBTFUL = frozenset(["form"])
+ARTICLES = frozenset(["article", "main"])
 SMOOTHING = 1.0
 ARTICLE_SHARE = 0.8
 
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+class _Block(NamedTuple):
+    text: str
+    tags: int
+    containers: tuple[int, ...]  # numbers of the containers around it, outermost first
+    marked: tuple[int, ...]  # numbers of the elements around it whose names speak of furniture
+
+
+class _Element(NamedTuple):
+    tag: str = ""
+    furniture: bool = False
+    containers: tuple[int, ...] = ()
+    marked: tuple[int, ...] = ()
+
+
 class _Blocks(HTMLParser):
-    """Collects ``(text, tags, containers)`` for every block outside page furniture."""
+    """Collects every block outside of elements that are always page furniture."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...]]] = []
-        self._open: list[tuple[str, bool, tuple[int, ...]]] = []  # tag, furniture, containers
+        self.blocks: list[_Block] = []
+        self.articles: dict[int, str] = {}  # article and main elements by number
+        self._open: list[_Element] = []
         self._text: list[str] = []
         self._tags = self._elements = 0
 
-    def _state(self) -> tuple[str, bool, tuple[int, ...]]:
-        return self._open[-1] if self._open else ("", False, ())
+    def _state(self) -> _Element:
+        return self._open[-1] if self._open else _Element()
 
     def flush(self) -> None:
         """End the current block."""
         text = " ".join("".join(self._text).split())
-        if text and not self._state()[1]:
-            self.blocks.append((text, self._tags, self._state()[2]))
+        state = self._state()
+        if text and not state.furniture:
+            self.blocks.append(_Block(text, self._tags, state.containers, state.marked))
         self._text, self._tags = [], 0
 
-    def _is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in FURNITURE:
-            return True
-        if tag in ("html", "body", "main"):
+    def _is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether the names of an element speak of page furniture."""
+        around = {e.tag for e in self._open}
+        if tag in ("html", "body", "main") or (tag == "article" and "article" not in around):
             return False
-        in_article = any(t in ("article", "main") for t, _, _ in self._open)
-        names = {n.lower() for key, value in attrs if key in ("class", "id", "role") and value
-                 for n in _NAMES.findall(value)} | {tag}
-        return bool(names & FURNITURE_NAMES) or (not in_article and bool(names & HEADS))
+        named = {key: value for key, value in attrs if value}
+        if around & ARTICLES:  # ids name topics here, and words within a class say little
+            names = {n for key in ("class", "role") for n in named.get(key, "").lower().split()} | {tag}
+            return bool(names & FURNITURE_NAMES) or tag in DOUBTFUL
+        names = {n.lower() for key in ("class", "id", "role") for n in _NAMES.findall(named.get(key, ""))} | {tag}
+        return bool(names & (FURNITURE_NAMES | HEADS)) or tag in DOUBTFUL
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
@@ -77,13 +100,17 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             self._text.append(" ")
             return
-        if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and self._state()[0] == tag:
+        if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option") and self._state().tag == tag:
             self._open.pop()  # these end where the next one begins
-        _, furniture, containers = self._state()
+        _, furniture, containers, marked = self._state()
         self._elements += 1
         if tag in CONTAINERS:
             containers = (*containers, self._elements)
-        self._open.append((tag, furniture or self._is_furniture(tag, attrs), containers))
+        if tag in ARTICLES:
+            self.articles[self._elements] = tag
+        if self._is_marked(tag, attrs):
+            marked = (*marked, self._elements)
+        self._open.append(_Element(tag, furniture or tag in FURNITURE, containers, marked))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -93,15 +120,15 @@ class _Blocks(HTMLParser):
             self.flush()
         self._tags += 1
         for i in range(len(self._open) - 1, -1, -1):
-            if self._open[i][0] == tag:
-                if any(t not in BLOCKS for t, _, _ in self._open[i:]) and tag not in BLOCKS:
+            if self._open[i].tag == tag:
+                if any(e.tag not in BLOCKS for e in self._open[i:]) and tag not in BLOCKS:
                     del self._open[i]  # misnested inline elements end alone
                 else:
                     del self._open[i:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self._state()[1]:
+        if not self._state().furniture:
             self._text.append(data)
 
 
@@ -113,25 +140,45 @@ def _smoothed(ratios: np.ndarray) -> np.ndarray:
     return full / np.convolve(np.ones(len(ratios)), kernel)[reach:reach + len(ratios)]
 
 
+def _without_furniture(blocks: list[_Block], articles: dict[int, str]) -> list[_Block]:
+    """Leave out marked elements, but none that holds over half of the article.
+
+    The article is here the longest ``article`` element, else the longest
+    ``main`` element, else the page.
+    """
+    held: dict[int, int] = defaultdict(int)
+    for block in blocks:
+        for c in block.containers:
+            held[c] += len(block.text)
+    longest = max((c for c in articles if held[c]), key=lambda c: (articles[c] == "article", held[c]), default=None)
+    inside = [b for b in blocks if longest is None or longest in b.containers]
+    share: dict[int, int] = defaultdict(int)
+    for block in inside:
+        for m in block.marked:
+            share[m] += len(block.text)
+    half = sum(len(b.text) for b in inside) / 2
+    return [b for b in blocks if all(share[m] > half for m in b.marked)]
+
+
 def main_text(html: str) -> str:
     """The article of one page: its blocks in page order, joined by an empty line."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser.flush()
-    blocks = parser.blocks
+    blocks = _without_furniture(parser.blocks, parser.articles)
     if not blocks:
         return ""
-    sizes = np.array([len(text) for text, _, _ in blocks], dtype=float)
-    smooth = _smoothed(sizes / np.maximum([tags for _, tags, _ in blocks], 1))
+    sizes = np.array([len(b.text) for b in blocks], dtype=float)
+    smooth = _smoothed(sizes / np.maximum([b.tags for b in blocks], 1))
     content = np.where(smooth >= min(smooth.std(), smooth.max()), sizes, 0)
     held: dict[int, float] = defaultdict(float)
-    for size, (_, _, containers) in zip(content, blocks, strict=True):
-        for c in containers:
+    for size, block in zip(content, blocks, strict=True):
+        for c in block.containers:
             held[c] += size
     # Elements are numbered in page order, so the innermost of a nest has the largest number.
     article = max((c for c, size in held.items() if size >= ARTICLE_SHARE * content.sum()), default=None)
-    return "\n\n".join(text for text, _, containers in blocks if article is None or article in containers)
+    return "\n\n".join(b.text for b in blocks if article is None or article in b.containers)
 
 
 def extracted_texts(pages: DataFrame) -> DataFrame:

@@ -87,6 +87,17 @@ def test_main_text_of_pages():
     assert html_text.main_text("plain <text") != ""
 
 
+def test_names_do_not_drop_the_article():
+    body = "<p>A first paragraph that is long enough to count.</p><p>A second paragraph that is as long as that.</p>"
+    text = "A first paragraph that is long enough to count.\n\nA second paragraph that is as long as that."
+    comments = '<div class="comments"><article class="comment-body"><p>Well said, I think.</p></article></div>'
+    assert html_text.main_text(f'<article class="post category-social">{body}</article>{comments}') == text
+    assert html_text.main_text(f'<div class="content with-sidebar">{body}<div class="sidebar">Links</div></div>') == text
+    assert html_text.main_text(f'<form><div class="search-page"><article>{body}</article></div></form>') == text
+    assert html_text.main_text(f'<article>{body}<section id="related-work"><p>Others did this before.</p></section>'
+                               '<div class="share">Send</div></article>') == f"{text}\n\nOthers did this before."
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, "u", None), (None, None, "<p>a"), (1, "u", None)],
                                   "page_id bigint, url string, html string")
