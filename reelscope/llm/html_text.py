@@ -5,8 +5,8 @@ text. Blocks inside menus, footers, adverts and the like are dropped by their
 element or its class, unless a class marks an element that holds most of the
 article. The others are ranked by how much text they have for each
 tag; the ratios are smoothed along the page, and blocks over the threshold are
-taken for content. The innermost element that holds nearly all of that content
-is the article, and all of its blocks are kept, short ones too.
+taken for content. The article elements around most of that content, or else the
+innermost element around all of it, are kept with all their blocks, short ones too.
 """
 
 from __future__ import annotations
@@ -40,7 +40,6 @@ HEADS = frozenset(["header"])
 DOUBTFUL = frozenset(["form"])
 ARTICLES = frozenset(["article", "main"])
 SMOOTHING = 1.0
-ARTICLE_SHARE = 0.8
 
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -160,6 +159,18 @@ def _without_furniture(blocks: list[_Block], articles: dict[int, str]) -> list[_
     return [b for b in blocks if all(share[m] > half for m in b.marked)]
 
 
+def _article(blocks: list[_Block], content: np.ndarray, articles: dict[int, str]) -> list[_Block]:
+    """All blocks of the elements that enclose the ``content``, given by its size in each block."""
+    for tag in ("article", "main"):
+        inside = [any(articles.get(c) == tag for c in b.containers) for b in blocks]
+        if content[inside].sum() > content.sum() / 2:
+            return [b for b, within in zip(blocks, inside, strict=True) if within]
+    around = [set(b.containers) for b, size in zip(blocks, content, strict=True) if size]
+    # Elements are numbered in page order, so the innermost of a nest has the largest number.
+    innermost = max(set.intersection(*around), default=None)
+    return [b for b in blocks if innermost is None or innermost in b.containers]
+
+
 def main_text(html: str) -> str:
     """The article of one page: its blocks in page order, joined by an empty line."""
     parser = _Blocks()
@@ -172,13 +183,7 @@ def main_text(html: str) -> str:
     sizes = np.array([len(b.text) for b in blocks], dtype=float)
     smooth = _smoothed(sizes / np.maximum([b.tags for b in blocks], 1))
     content = np.where(smooth >= min(smooth.std(), smooth.max()), sizes, 0)
-    held: dict[int, float] = defaultdict(float)
-    for size, block in zip(content, blocks, strict=True):
-        for c in block.containers:
-            held[c] += size
-    # Elements are numbered in page order, so the innermost of a nest has the largest number.
-    article = max((c for c, size in held.items() if size >= ARTICLE_SHARE * content.sum()), default=None)
-    return "\n\n".join(b.text for b in blocks if article is None or article in b.containers)
+    return "\n\n".join(b.text for b in _article(blocks, content, parser.articles))
 
 
 def extracted_texts(pages: DataFrame) -> DataFrame:

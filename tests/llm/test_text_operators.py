@@ -98,6 +98,20 @@ def test_names_do_not_drop_the_article():
                                '<div class="share">Send</div></article>') == f"{text}\n\nOthers did this before."
 
 
+def test_whole_article_around_a_long_part():
+    long = "".join(f"<p>{' '.join(words(i, 60))}</p>" for i in range(5))
+    parts = ["Title", "A lead paragraph.", *(" ".join(words(i, 60)) for i in range(5)), "A closing paragraph."]
+    for part in (f"<div>{long}</div>", f"<table><tr><td>{long}</td></tr></table>"):
+        inner = f"<h1>Title</h1><p>A lead paragraph.</p>{part}<p>A closing paragraph.</p>"
+        for tag in ("article", "main"):
+            page = f"<body><div>Site name</div><{tag}>{inner}</{tag}><div>Imprint</div></body>"
+            assert html_text.main_text(page).split("\n\n") == parts
+    # Without an article element, every cluster of content counts, however small its share.
+    second = " ".join(words(9, 60))
+    page = f"<body><div><div>{long}</div><div><p>{second}</p></div></div><footer>Imprint</footer></body>"
+    assert html_text.main_text(page).split("\n\n") == [*parts[2:7], second]
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, "u", None), (None, None, "<p>a"), (1, "u", None)],
                                   "page_id bigint, url string, html string")
