@@ -16,8 +16,8 @@ from reelscope.llm.storage import stored
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Leave out documents that the quality rules reject."""
-    return quality_rules.drop_poor_documents(docs)
+    """Leave out documents that the quality rules reject, and page furniture from the others."""
+    return quality_rules.cleaned_documents(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

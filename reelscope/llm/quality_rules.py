@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.storage import keep_rows, stored, with_row_key
+from reelscope.llm.storage import keep_rows, rows_once, stored, with_row_key
 from reelscope.llm.textbytes import Piece, mix, pieces, range_hash, range_sums
 
 MIN_WORDS = 10
@@ -113,17 +113,9 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield pa.RecordBatch.from_pydict({k: rows[k] for k in ("doc_id", "text_hash", "host")} | found)
 
 
-def judged_documents(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS,
-                     line_documents: int = LINE_DOCUMENTS, line_share: float = LINE_SHARE,
-                     line_documents_most: int = LINE_DOCUMENTS_MOST) -> DataFrame:
-    """Measures and verdict of every row.
-
-    Returns ``doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, boilerplate_words, kept``. A null text has no
-    words and fails; null hosts form one host. Texts with the same set of lines
-    count as one document for the line limits, so a good text is not lost for
-    having been copied.
-    """
+def _judged(docs: DataFrame, host: str, min_words: int, line_documents: int, line_share: float,
+            line_documents_most: int) -> DataFrame:
+    """``judged_documents`` with ``host`` and ``shared_at``, the places of the furniture among the lines with words."""
     texts = with_row_key(docs.withColumn("host", F.col(host)), "host")
     measured = stored(texts.mapInArrow(_measure_batches, _MEASURED), "measured")
     # Copies hold the same set of lines and count as one document.
@@ -135,10 +127,12 @@ def judged_documents(docs: DataFrame, host: str = "source", min_words: int = MIN
     limit = F.least(F.col("documents") * line_share, F.lit(line_documents_most))
     furniture = stored(holders.join(hosts, F.col("host").eqNullSafe(F.col("_host"))).filter(F.col("holders") > limit)
                               .select(F.col("host").alias("_host"), F.col("line").alias("_line")), "shared-lines")
-    lost = (measured.select("doc_id", "text_hash", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
+    # Repeated rows have the same lines at the same places, which count once.
+    lost = (measured.select("doc_id", "text_hash", "host", F.posexplode(F.arrays_zip("lines", "line_words")).alias("at", "l"))
                     .join(furniture, F.col("host").eqNullSafe(F.col("_host")) & (F.col("l.lines") == F.col("_line")))
-                    .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("_host"))
-                    .agg(F.sum("l.line_words").alias("lost")))
+                    .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "_host", "at", "l.line_words")
+                    .distinct().groupBy("_id", "_hash", "_host")
+                    .agg(F.sum("line_words").alias("lost"), F.collect_list("at").alias("shared_at")))
     same = (F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
             & F.col("host").eqNullSafe(F.col("_host")))
     failed = ((F.col("n_words") < min_words)
@@ -147,7 +141,52 @@ def judged_documents(docs: DataFrame, host: str = "source", min_words: int = MIN
     return (measured.drop("lines", "line_words").join(lost, same, "left")
                     .select("doc_id", "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                             "n_repeat_words", failed.alias("base_failed"), words_lost.alias("boilerplate_words"),
-                            (~failed & (F.col("n_words") - words_lost >= min_words)).alias("kept")))
+                            (~failed & (F.col("n_words") - words_lost >= min_words)).alias("kept"),
+                            "host", "shared_at"))
+
+
+def judged_documents(docs: DataFrame, host: str = "source", min_words: int = MIN_WORDS,
+                     line_documents: int = LINE_DOCUMENTS, line_share: float = LINE_SHARE,
+                     line_documents_most: int = LINE_DOCUMENTS_MOST) -> DataFrame:
+    """Measures and verdict of every row.
+
+    Returns ``doc_id, text_hash, n_words, word_chars, n_symbols, n_dup_lines,
+    n_repeat_words, base_failed, boilerplate_words, kept``. A null text has no
+    words and fails; null hosts form one host. Texts with the same set of lines
+    count as one document for the line limits, so a good text is not lost for
+    having been copied.
+    """
+    return _judged(docs, host, min_words, line_documents, line_share, line_documents_most).drop("host", "shared_at")
+
+
+def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Take the lines at the places ``_shared_at`` out of each ``text``."""
+    for batch in batches:
+        texts = batch["text"].to_pylist()
+        for i in np.flatnonzero(batch["_shared_at"].is_valid().to_numpy(zero_copy_only=False)).tolist():
+            shared, at, left = set(batch["_shared_at"][i].as_py()), 0, []
+            for line in texts[i].split("\n"):
+                full = bool(line.strip(" \t\n\v\f\r"))
+                if not (full and at in shared):
+                    left.append(line)
+                at += full
+            texts[i] = "\n".join(left)
+        batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
+        yield batch.drop_columns(["_shared_at"])
+
+
+def cleaned_documents(docs: DataFrame, host: str = "source") -> DataFrame:
+    """``docs`` without the rejected rows, and each ``text`` without its page furniture.
+
+    All other columns are kept as they are; repeated rows stay once.
+    """
+    judged = _judged(docs, host, MIN_WORDS, LINE_DOCUMENTS, LINE_SHARE, LINE_DOCUMENTS_MOST).filter("kept")
+    verdicts = judged.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("host").alias("_host"),
+                             F.col("shared_at").alias("_shared_at")).distinct()
+    same = (docs["doc_id"].eqNullSafe(F.col("_id")) & docs[host].eqNullSafe(F.col("_host"))
+            & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_hash")))
+    kept = rows_once(docs, docs.join(verdicts, same).select(*[docs[c] for c in docs.columns], "_shared_at"))
+    return kept.mapInArrow(_without_lines, docs.schema)
 
 
 def drop_poor_documents(docs: DataFrame) -> DataFrame:

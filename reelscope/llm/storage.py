@@ -30,18 +30,24 @@ def with_row_key(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"), *more)
 
 
+def rows_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """``kept``, some rows of ``docs``, with repeated rows once.
+
+    Texts are only shuffled for that if a narrow count shows that there are any.
+    """
+    rows = with_row_key(docs).groupBy("doc_id", "text_hash").count()
+    if rows.filter("count > 1").isEmpty():
+        return kept
+    return (kept.withColumn("_hash", F.xxhash64(F.coalesce(F.col("text"), F.lit(""))))
+                .dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
+
+
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, whose row key is in ``keys``; repeated rows once.
 
-    ``keys`` holds ``doc_id`` and ``text_hash``. Texts are only shuffled to
-    remove repeated rows, and only if a narrow count shows that there are any.
+    ``keys`` holds ``doc_id`` and ``text_hash``.
     """
-    names = docs.columns
     key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
     kept = docs.join(keys.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")),
                      docs["doc_id"].eqNullSafe(F.col("_id")) & (key == F.col("_hash")), "left_semi")
-    rows = with_row_key(docs).groupBy("doc_id", "text_hash").count()
-    if rows.filter("count > 1").isEmpty():
-        return kept
-    return (kept.withColumn("_hash", F.xxhash64(F.coalesce(F.col("text"), F.lit(""))))
-                .dropDuplicates(["doc_id", "_hash"]).select(*names))
+    return rows_once(docs, kept)

@@ -61,6 +61,18 @@ def test_pages_of_mostly_shared_lines_are_depleted(spark):
     assert all(r.kept == (r.doc_id >= 1000) for r in rows)
 
 
+def test_furniture_is_taken_out_of_texts(spark):
+    menu = "home about contact imprint terms privacy help login search more"
+    own = {i: " ".join(words(i, 30, 9999)) for i in range(40)}
+    texts = [(i, f"{menu}\n \n{own[i]}\n{menu.upper()}\nend {i}") for i in own]
+    docs = documents(spark, [*texts, texts[0], (100, f"{menu}\nleft over"), (101, None)]).withColumn("source", F.lit("s"))
+    rows = quality_rules.cleaned_documents(docs)
+    assert rows.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in rows.collect()) == [(i, f" \n{own[i]}\nend {i}") for i in own]
+    judged = quality_rules.judged_documents(docs).filter("doc_id < 40").collect()
+    assert len(judged) == 41 and all(r.boilerplate_words == 20 for r in judged)
+
+
 def test_toxicity_on_held_out_documents(spark):
     insults = ["vileword", "nastyword", "badword"]  # made up for this test
     texts = [(i, " ".join([*words(i, 40), *(insults[:1 + i % 3] if i % 5 == 0 else [])])) for i in range(600)]
