@@ -25,7 +25,7 @@ STEM_BYTES = 6
 # Training uses at most this many documents of either kind, picked by a hash of their id.
 MAX_EXAMPLES = 4000
 # A word is a feature if at least so many confirmed examples hold it, and so many
-# times as large a share of them as of the unlabelled documents.
+# times as large a share of them as of clean documents.
 MIN_EXAMPLES_WITH_WORD = 3
 MIN_LIFT = 4.0
 
@@ -69,7 +69,10 @@ def _fit(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     size = 1 << FEATURE_BITS
     in_toxic = np.bincount(np.concatenate(positive), minlength=size)
     in_other = np.bincount(np.concatenate(unlabelled), minlength=size)
-    lifted = in_toxic / len(positive) > MIN_LIFT * (in_other + 1) / len(unlabelled)
+    # The unlabelled documents hold toxic text too; less its part, the rest are the clean ones.
+    in_toxic_share = in_toxic / len(positive)
+    in_clean = np.maximum(in_other - prior * in_toxic_share * len(unlabelled), 0) + 1
+    lifted = in_toxic_share > MIN_LIFT * in_clean / ((1 - prior) * len(unlabelled))
     frequent = np.flatnonzero((in_toxic >= MIN_EXAMPLES_WITH_WORD) & lifted)
     place = np.full(size, -1)
     place[frequent] = np.arange(len(frequent))
