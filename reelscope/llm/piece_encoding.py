@@ -7,7 +7,9 @@ the sorted edges then finds the path with the highest total score (Viterbi).
 Each distinct word is solved once, however often it occurs.
 
 Words end where a space follows or at a line feed, since no piece goes on
-there. Characters that no piece covers become byte pieces, so decoding gives
+there. Longer runs, as in Chinese or Japanese text, are also cut between any two
+characters that no piece holds side by side, so no cut changes the best path.
+Runs that stay long are rare, and a plain loop finds their paths. Characters that no piece covers become byte pieces, so decoding gives
 back exactly the text that was encoded.
 """
 
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from reelscope.llm.storage import stored, with_row_key
 from reelscope.llm.textbytes import Piece, pieces, range_hash, range_sums
 
-# Longer runs without a space are cut, at whole characters, into words of this size.
+# Runs of more bytes without a space are cut wherever no piece can span the cut.
 WORD_BYTES = 96
 # The encoded words are broadcast up to this size; beyond it, words are joined by shuffle.
 BROADCAST_BYTES = 256 << 20
@@ -62,8 +64,22 @@ def load_pieces(model_file: str) -> PieceModel:
     return PieceModel(names, scores, model.piece_to_id("<0x00>"))
 
 
-def _word_borders(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and ends of all words; together they cover every byte."""
+def _pair_keys(text: str) -> np.ndarray:
+    """One number for each two neighbouring characters of ``text``."""
+    points = np.frombuffer(text.encode("utf-32-le"), dtype="<u4").astype(np.int64)
+    return points[:-1] << 21 | points[1:]
+
+
+def _joined_pairs(model: PieceModel) -> np.ndarray:
+    """Sorted keys of all neighbouring characters within pieces."""
+    return np.unique(np.concatenate([np.zeros(0, np.int64), *(_pair_keys(p) for p in model.pieces if p)]))
+
+
+def _word_borders(piece: Piece, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of all words; together they cover every byte.
+
+    ``joined`` are the pairs of characters between which no long run is cut.
+    """
     data = piece.data
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -74,23 +90,24 @@ def _word_borders(piece: Piece) -> tuple[np.ndarray, np.ndarray]:
     start = np.flatnonzero(start)
     size = np.diff(np.append(start, len(data)))
     if (size > WORD_BYTES).any():
-        parts = -(-size // WORD_BYTES)
-        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        start = np.repeat(start, parts) + part * WORD_BYTES
-        for _ in range(3):  # move cuts off the inner bytes of a character
-            start = start + ((part > 0) & (start < len(data)) & ((data[np.minimum(start, len(data) - 1)] & 0xC0) == 0x80))
-        start = np.unique(start[start < len(data)])
+        characters = np.flatnonzero((data & 0xC0) != 0x80)[1:]
+        free = np.repeat(size > WORD_BYTES, size)[characters]
+        free[free] = ~np.isin(_pair_keys(data.tobytes().decode())[free], joined)
+        start = np.union1d(start, characters[free])
     return start, np.append(start[1:], len(data))
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in pieces(batch["text"]):
-            start, end = _word_borders(piece)
-            _, at = np.unique(range_hash(range_sums(piece.data), start, end), return_index=True)
-            body = piece.data.tobytes()
-            words = [body[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
-            yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string())})
+def _distinct_words(texts: DataFrame, joined: np.ndarray) -> DataFrame:
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch["text"]):
+                start, end = _word_borders(piece, joined)
+                _, at = np.unique(range_hash(range_sums(piece.data), start, end), return_index=True)
+                body = piece.data.tobytes()
+                words = [body[a:b].decode() for a, b in zip(start[at].tolist(), end[at].tolist(), strict=True)]
+                yield pa.RecordBatch.from_pydict({"word": pa.array(words, pa.string())})
+
+    return texts.select("text").mapInArrow(split, "word string").distinct()
 
 
 def _with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +136,35 @@ def _best_path(edges: Column) -> Column:
     return F.aggregate(edges, start, step, lambda best: F.element_at(best, -1)["path"])
 
 
+def _long_words(words: DataFrame, known: list[tuple[str, int, float]], longest: int, lowest: float,
+                byte_zero: int) -> DataFrame:
+    """The same best paths by a loop whose time and memory grow only with the length of a word."""
+    def best_ids(word: str, table: dict[str, tuple[int, float]]) -> list[int]:
+        scores, steps = [0.0], [(0, -1)]
+        for end in range(1, len(word) + 1):
+            best, step = -math.inf, (end - 1, -1)
+            for begin in range(max(0, end - longest), end):
+                i, score = table.get(word[begin:end], (-1, lowest if begin == end - 1 else -math.inf))
+                if scores[begin] + score > best:
+                    best, step = scores[begin] + score, (begin, i)
+            scores.append(best)
+            steps.append(step)
+        parts, end = [], len(word)
+        while end:
+            begin, i = steps[end]
+            parts.append([i] if i >= 0 else [byte_zero + b for b in word[begin:end].encode()])
+            end = begin
+        return [i for part in reversed(parts) for i in part]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = {p: (i, score) for p, i, score in known}
+        for batch in batches:
+            ids = [best_ids(word.as_py(), table) for word in batch["word"]]
+            yield pa.RecordBatch.from_pydict({"word_id": batch["word_id"], "ids": pa.array(ids, pa.list_(pa.int32()))})
+
+    return words.select("word_id", "word").mapInArrow(encode, "word_id bigint, ids array<int>")
+
+
 def encoded_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``word_id`` and piece ``ids`` of every distinct ``word``."""
     spark = words.sparkSession
@@ -126,7 +172,8 @@ def encoded_words(words: DataFrame, model: PieceModel) -> DataFrame:
     table = spark.createDataFrame(known, "piece string, id int, score double")
     longest = max(len(p) for p, _, _ in known)
     lowest = min(s for _, _, s in known) - UNKNOWN_PENALTY
-    spots = words.select("word_id", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("begin"))
+    is_long = F.octet_length("word") > WORD_BYTES
+    spots = words.filter(~is_long).select("word_id", "word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("begin"))
     length = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("begin"))))
     parts = (spots.select("word_id", "word", "begin", length.alias("length"))
                   .select("word_id", "begin", (F.col("begin") + F.col("length")).alias("end"),
@@ -144,10 +191,11 @@ def encoded_words(words: DataFrame, model: PieceModel) -> DataFrame:
             F.conv(F.hex(F.substring(edge["raw"], k, F.lit(1))), 16, 10).cast("int") + model.byte_zero))
         return F.when(edge["raw"].isNull(), F.array(edge["id"])).otherwise(octets)
 
-    return path.select("word_id", F.flatten(F.transform("path", ids)).alias("ids"))
+    return (path.select("word_id", F.flatten(F.transform("path", ids)).alias("ids"))
+                .unionByName(_long_words(words.filter(is_long), known, longest, lowest, model.byte_zero)))
 
 
-def _by_broadcast(texts: DataFrame, words: DataFrame, pieces_known: int) -> DataFrame:
+def _by_broadcast(texts: DataFrame, words: DataFrame, pieces_known: int, joined: np.ndarray) -> DataFrame:
     """Look every word up in a broadcast table of sorted word ids."""
     # One column at a time, so that the driver never holds the whole table.
     context, rows = texts.sparkSession.sparkContext, words.orderBy("word_id")
@@ -162,7 +210,7 @@ def _by_broadcast(texts: DataFrame, words: DataFrame, pieces_known: int) -> Data
         known, (offsets, ids) = word_ids.value, piece_ids.value
         for batch in batches:
             for piece in pieces(batch["text"]):
-                start, end = _word_borders(piece)
+                start, end = _word_borders(piece, joined)
                 word = np.searchsorted(known, range_hash(range_sums(piece.data), start, end).view(np.int64))
                 size = offsets[word + 1] - offsets[word]
                 total = np.append(0, np.cumsum(size))
@@ -176,12 +224,12 @@ def _by_broadcast(texts: DataFrame, words: DataFrame, pieces_known: int) -> Data
     return texts.mapInArrow(encode, "doc_id bigint, text_hash bigint, ids array<int>")
 
 
-def _by_join(texts: DataFrame, words: DataFrame) -> DataFrame:
+def _by_join(texts: DataFrame, words: DataFrame, joined: np.ndarray) -> DataFrame:
     """Join every occurrence of a word with its ids and put the texts together again."""
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch["text"]):
-                start, end = _word_borders(piece)
+                start, end = _word_borders(piece, joined)
                 row = np.searchsorted(piece.bounds, start, side="right") - 1
                 taken = batch.slice(piece.first, len(piece.bounds) - 1).take(pa.array(row))
                 yield pa.RecordBatch.from_pydict({
@@ -208,15 +256,15 @@ def encoded_texts(docs: DataFrame, model: PieceModel, broadcast_bytes: int = BRO
     word in ten differently, but the ids decode to the same text.
     """
     texts = with_row_key(docs).withColumn("text", F.concat(F.lit(" "), F.col("text")))
-    words = stored(texts.select("text").mapInArrow(_distinct_words, "word string").distinct()
-                        .mapInArrow(_with_ids, "word_id bigint, word string"), "words")
+    joined = _joined_pairs(model)
+    words = stored(_distinct_words(texts, joined).mapInArrow(_with_ids, "word_id bigint, word string"), "words")
     # Few enough words in a task that their edges are sorted in memory.
     tasks = max(1, words.count() // TASK_WORDS)
     encoded = stored(encoded_words(words.repartition(tasks, "word_id"), model), "encoded-words")
     size = encoded.agg(F.sum(F.size("ids") * 4 + 12)).first()[0] or 0
     if size <= broadcast_bytes:
-        return _by_broadcast(texts, encoded, len(model.pieces))
-    return _by_join(texts, encoded)
+        return _by_broadcast(texts, encoded, len(model.pieces), joined)
+    return _by_join(texts, encoded, joined)
 
 
 def decoded_texts(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -170,6 +170,17 @@ def test_best_paths_match_brute_force(spark):
         assert abs(score(found) - sum(max(map(score, paths(w))) for w in parts)) < 1e-9
 
 
+def test_long_runs_have_the_best_path(spark):
+    pieces = {"a": -3.0, "b": -3.0, "c": -3.0, "abc": -1.0, "日": -3.0, "本": -3.0, "語": -3.0, "日本語": -1.0, " ": -1.0}
+    names = [*pieces]
+    model = piece_encoding.PieceModel(names, [*pieces.values()], byte_zero=len(pieces))
+    texts = ["abc" * 200, "日本語" * 100, "c" + "abc" * 50 + "é" + "日本語" * 40]
+    expected = [[" ", *["abc"] * 200], [" ", *["日本語"] * 100], [" ", "c", *["abc"] * 50, 0xC3, 0xA9, *["日本語"] * 40]]
+    for limit in (piece_encoding.BROADCAST_BYTES, 0):
+        for r in piece_encoding.encoded_texts(documents(spark, list(enumerate(texts))), model, limit).collect():
+            assert [names[i] if i < len(names) else i - len(names) for i in r.ids] == expected[r.doc_id]
+
+
 def test_round_trip_of_both_ways_to_encode(spark):
     model = piece_encoding.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     docs = documents(spark, odd_texts())
