@@ -1,9 +1,11 @@
 """Training shards that all hold the sources in the same proportions.
 
 Rows are put in a seeded random order within their source. A row's fractional
-rank is its place there divided by the size of the source. Sorting all rows by
-fractional rank spreads every source evenly over the whole order, so cutting
-it into equal stretches gives shards that each match the overall mixture.
+rank is its place there, shifted by a random part of a place for each source,
+divided by the size of the source. Sorting all rows by fractional rank spreads
+every source evenly over the whole order, and sources of a few rows among each
+other, so cutting it into equal stretches gives shards that each match the
+overall mixture.
 
 Ranks come from counts of small hash ranges plus the place within the range,
 so no source and no shard is ever sorted in a single task.
@@ -51,14 +53,17 @@ def interleaved_shards(docs: DataFrame, shards: int, seed: int = 17) -> DataFram
                        F.crc32(text).alias("text_crc32"))
     total = docs.count()
     ranges = max(1, total // ROWS_PER_RANGE)
-    # A uniform number in 0 to 1 from the top 53 bits of a seeded hash.
-    shuffle = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_crc32", "size"), 11)
-    rows = rows.withColumn("_u", shuffle * F.lit(2.0 ** -53))
+
+    def uniform(*columns: str) -> Column:
+        """A number in 0 to 1 from the top 53 bits of a seeded hash."""
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) * F.lit(2.0 ** -53)
+
+    rows = rows.withColumn("_u", uniform("doc_id", "text_crc32", "size"))
     order = ["_u", "doc_id", "text_crc32", "size"]
     ranked = _places(rows, ["source"], F.col("_u"), order, ranges, "_rank")
     sizes = rows.groupBy(F.col("source").alias("_of")).agg(F.count(F.lit(1)).alias("_rows"))
     ranked = (ranked.join(sizes, F.col("source").eqNullSafe(F.col("_of")))
-                    .withColumn("_fraction", (F.col("_rank") + 0.5) / F.col("_rows"))
+                    .withColumn("_fraction", (F.col("_rank") + uniform("source")) / F.col("_rows"))
                     .withColumn("_all", F.lit(0)))
     placed = _places(ranked, ["_all"], F.col("_fraction"), ["_fraction", "source", *order], ranges, "_at")
     # Shard s starts at ceil(s * total / shards), so counts differ by at most one.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from reelscope.llm import mixing, sharding
 from tests.llm.corpus_rows import documents, odd_texts, words
 
@@ -24,6 +26,13 @@ def test_shards_are_even_gapless_and_proportional(spark):
     assert sharding.interleaved_shards(documents(spark, texts).limit(0), 8).count() == 0
 
 
+def test_sources_of_one_row_are_spread_over_all_shards(spark):
+    docs = documents(spark, [(i, " ".join(words(i, 5))) for i in range(1200)])
+    docs = docs.withColumn("source", F.when(F.col("doc_id") < 400, F.concat(F.lit("site"), "doc_id")).otherwise(F.lit("large")))
+    small = Counter(r.shard for r in sharding.interleaved_shards(docs, 8).collect() if r.source != "large")
+    assert all(25 <= small[s] <= 75 for s in range(8))
+
+
 def test_shards_do_not_depend_on_the_ranges(spark, monkeypatch):
     docs = documents(spark, odd_texts())
     whole = sorted(map(str, sharding.interleaved_shards(docs, 4).collect()))
