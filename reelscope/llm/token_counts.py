@@ -13,22 +13,49 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_TOKENS = 1 << 19
+WHOLE_BYTES = 64 << 20
+# Spark holds a file in one array, which has less than 2 GiB.
+LOADABLE_BYTES = (1 << 31) - (1 << 20)
 
 
-def token_blocks(spark: SparkSession, path: str, token_bytes: int = 2, block_tokens: int = BLOCK_TOKENS) -> DataFrame:
+def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            scheme, _, name = row["file"].partition(":")
+            if scheme == "file":
+                system, name = fs.LocalFileSystem(), "/" + name.lstrip("/")
+            else:
+                system, name = fs.FileSystem.from_uri(row["file"])
+            with system.open_input_file(name) as file:
+                tokens = file.read_at(row["size"], row["block"] * row["size"])
+            yield pa.RecordBatch.from_pydict({"file": [row["file"]], "block": pa.array([row["block"]], pa.int32()),
+                                              "tokens": pa.array([tokens], pa.binary())})
+
+
+def token_blocks(spark: SparkSession, path: str, token_bytes: int = 2, block_tokens: int = BLOCK_TOKENS,
+                 whole_bytes: int = WHOLE_BYTES) -> DataFrame:
     """Cut the token files under ``path`` into blocks: ``file, block, tokens``.
 
-    A file is read by one task and may have up to 2 GiB.
+    Files of up to ``whole_bytes`` are read by one task each. Of larger ones,
+    every block is read by itself. In stores other than a file system, that is
+    done only for files that Spark cannot load whole, and PyArrow must know the store.
     """
     size = token_bytes * block_tokens
     files = spark.read.format("binaryFile").load(path).filter("length > 0")
-    last = F.ceil(F.length("content") / size) - 1
-    return (files.select(F.col("path").alias("file"), "content", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("block"))
-                 .select("file", "block", F.substring("content", F.col("block") * size + 1, F.lit(size)).alias("tokens")))
+    ranged = F.col("length") > F.when(F.col("path").startswith("file:"), whole_bytes).otherwise(LOADABLE_BYTES)
+    block = F.explode(F.sequence(F.lit(0), (F.ceil(F.col("length") / size) - 1).cast("int"))).alias("block")
+    # The length alone decides first, so that Spark never opens a file that it cannot load.
+    whole = (files.filter(F.col("length") <= LOADABLE_BYTES).filter(~ranged)
+                  .select(F.col("path").alias("file"), "content", block)
+                  .select("file", "block", F.substring("content", F.col("block") * size + 1, F.lit(size)).alias("tokens")))
+    ranges = (files.filter(ranged).select(F.col("path").alias("file"), block, F.lit(size).cast("bigint").alias("size"))
+                   .repartition("file", "block"))
+    return whole.unionByName(ranges.mapInArrow(_read_ranges, "file string, block int, tokens binary"))
 
 
 def document_token_counts(blocks: DataFrame, separator: int, token_bytes: int = 2,

@@ -151,6 +151,16 @@ def test_token_counts_over_block_borders(spark, tmp_path):
                        ("b", 0, 0, 3, False), ("c", 0, 0, 0, True)]
 
 
+def test_token_file_too_large_to_load(spark, tmp_path):
+    with open(tmp_path / "large file", "wb") as file:  # sparse: zeros take no space on the disk
+        file.truncate((1 << 31) + 10)
+    (tmp_path / "small").write_bytes(bytes(6))
+    blocks = token_counts.token_blocks(spark, str(tmp_path), block_tokens=1 << 23)
+    rows = blocks.selectExpr("file", "block", "length(tokens) AS size").collect()
+    assert sorted((r.file[-5:], r.block, r.size) for r in rows) == [
+        *((" file", i, 1 << 24) for i in range(128)), (" file", 128, 10), ("small", 0, 6)]
+
+
 def test_best_paths_match_brute_force(spark):
     pieces = {"a": -1.0, "b": -1.5, "ab": -2.2, "abc": -4.0, "bc": -1.0, "c": -3.0, " ": -1.0, " a": -1.2}
     model = piece_encoding.PieceModel([*pieces], [*pieces.values()], byte_zero=len(pieces))
