@@ -7,9 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm import exact_dedup, html_text, mixing, near_dedup, piece_encoding, quality_rules, repeated_spans, sharding, toxicity
+from reelscope.llm import (
+    exact_dedup, html_text, mixing, near_dedup, piece_encoding, quality_rules, repeated_spans, sharding,
+    source_divergence, toxicity, url_filter)
 from reelscope.llm.storage import with_row_key
 
+# Made-up sites of the web pages: what may be taken from them, and what not.
+SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -76,3 +81,13 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     model = piece_encoding.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = piece_encoding.encoded_texts(_documents(spark, folder), model)
     return encoded.select("doc_id", F.size("ids").cast("bigint").alias("n_pieces"), "ids")
+
+
+def divergent_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the 200 most telling words of each."""
+    return source_divergence.source_divergence(_documents(spark, folder), min_docs=3, top_terms=200)
+
+
+def judged_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page may be used, by the rules for its address and its aliases."""
+    return url_filter.url_verdicts(spark.read.parquet(f"{folder}/pages.parquet"), SITE_RULES)

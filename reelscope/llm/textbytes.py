@@ -52,6 +52,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z in lower case."""
+    return np.where((data >= ord("A")) & (data <= ord("Z")), data + np.uint8(32), data)
+
+
 def range_sums(data: np.ndarray, lower: bool = False) -> np.ndarray:
     """Running sums from which ``range_hash`` takes the hash of any range of bytes."""
     up, _ = _POWERS.to(len(data) + 1)
@@ -74,9 +79,12 @@ class Piece:
     data: np.ndarray  # bytes of all texts
     bounds: np.ndarray  # text i is data[bounds[i]:bounds[i + 1]]
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Starts and ends of all words, and the number of the first word of each text."""
-        inside = ~_SPACE[self.data]
+    def words(self, letters: np.ndarray = ~_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Starts and ends of all words, and the number of the first word of each text.
+
+        ``letters`` tells for each byte whether it belongs to words.
+        """
+        inside = letters[self.data]
         edges = np.zeros(len(self.data) + 1, dtype=bool)
         edges[self.bounds] = True
         starts = inside.copy()
