@@ -10,12 +10,13 @@ write output put it under the session's shared checkpoint folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.plans import (
-    catalog_io, cleaning, directors, feed, genres, localization, model, network, quality, series, titles)
+    catalog_io, cleaning, directors, feed, genres, history, localization, model, network, quality, series, titles)
 from reelscope.session import reliable_checkpoint, scratch_path
 from reelscope.streaming import ratings as streaming
-from reelscope.sources.catalog import load_catalog, rating_feed
+from reelscope.sources.catalog import load_catalog, rating_feed, title_dumps
 from reelscope.sources.reports import report_show
 
 
@@ -378,6 +379,24 @@ def genre_trend_chart_series(spark: SparkSession, root: str) -> DataFrame:
     return catalog_io.genre_trend_chart_series(spark, path)
 
 
+# The catalog through time, from successive dumps.
+
+def title_history(spark: SparkSession, root: str) -> DataFrame:
+    """Add all dumps to a new history in date order, then read it."""
+    dumps, path = title_dumps(spark, root), scratch_path(spark, "title_history")
+    for day in history.dump_days(dumps):
+        history.add_to_history(dumps.filter(F.col("dumpDate") == F.lit(day)), day, path)
+    return history.title_history(spark, path)
+
+
+def genre_stats_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Bring new statistics up to each dump in date order, then read them."""
+    dumps, path = title_dumps(spark, root), scratch_path(spark, "genre_stats")
+    for day in history.dump_days(dumps):
+        history.add_to_genre_stats(dumps.filter(F.col("dumpDate") == F.lit(day)), day, path)
+    return history.genre_stats_by_dump(spark, path)
+
+
 # Collaboration graph.
 
 def director_collaboration_components(spark: SparkSession, root: str) -> DataFrame:

@@ -9,22 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.sources.schemas import (
-    CATALOG_TABLES, RATING_FEED_SCHEMA, RAW_SCHEMAS, TSV_FILE_NAMES)
-
-# Reader options for the public dumps: a header line, tab separators and
-# ``\N`` for NULL. Quoting is switched off so that a title wrapped in double
-# quotes, or one with a single unclosed leading quote, reads back verbatim
-# instead of swallowing the rest of its line.
-TSV_OPTIONS = {
-    "header": "true",
-    "sep": "\t",
-    "nullValue": "\\N",
-    "quote": "",
-    "escape": "",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "mode": "PERMISSIVE",
-}
+    CATALOG_TABLES, RATING_FEED_SCHEMA, RAW_SCHEMAS, TITLE_DUMPS_SCHEMA, TSV_FILE_NAMES)
 
 
 def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -40,7 +25,8 @@ def bind_by_name(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path`` in its file system."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
@@ -61,7 +47,7 @@ def raw_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -
         from reelscope.sources.tsv import tsv_read_exact
 
         path = f"{root}/{TSV_FILE_NAMES[name]}"
-        return tsv_read_exact(spark, path if _exists(spark, path) else f"{path}.gz", schema)
+        return tsv_read_exact(spark, path if path_exists(spark, path) else f"{path}.gz", schema)
     raise ValueError(f"unknown catalog format {fmt!r}")
 
 
@@ -71,6 +57,11 @@ def rating_feed(spark: SparkSession, root: str) -> DataFrame:
     return bind_by_name(df, RATING_FEED_SCHEMA)
 
 
+def title_dumps(spark: SparkSession, root: str) -> DataFrame:
+    """Successive daily dumps of the catalog, each row with its ``dumpDate``."""
+    return bind_by_name(spark.read.parquet(f"{root.rstrip('/')}/title_dumps.parquet"), TITLE_DUMPS_SCHEMA)
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The six raw catalog tables, all columns strings, as loaded."""
@@ -98,5 +89,5 @@ def load_catalog(spark: SparkSession, root: str, fmt: str | None = None) -> Cata
     if not root:
         raise ValueError("a catalog folder is required")
     if fmt is None:
-        fmt = "parquet" if _exists(spark, f"{root.rstrip('/')}/title_basics.parquet") else "tsv"
+        fmt = "parquet" if path_exists(spark, f"{root.rstrip('/')}/title_basics.parquet") else "tsv"
     return Catalog(**{name: raw_table(spark, root, name, fmt) for name in CATALOG_TABLES})

@@ -53,6 +53,14 @@ RATING_FEED_SCHEMA = T.StructType([
     T.StructField("receivedAt", T.TimestampType(), True),
 ])
 
+# Successive dumps of the catalog: titles with their ratings, one row per title and day.
+TITLE_DUMPS_SCHEMA = T.StructType([
+    T.StructField("tconst", T.StringType(), True),
+    T.StructField("dumpDate", T.DateType(), True),
+    *_strings("titleType", "primaryTitle", "startYear", "endYear", "runtimeMinutes", "genres",
+              "averageRating", "numVotes").fields,
+])
+
 # Columns that hold numbers in text form, with the type they parse to.
 INT_COLUMNS: dict[str, tuple[str, ...]] = {
     "title_basics": ("startYear", "endYear", "runtimeMinutes"),

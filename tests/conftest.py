@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 CATALOG_TABLES = ("title_basics", "title_ratings", "title_crew", "name_basics",
-                  "title_episode", "title_akas", "rating_feed")
+                  "title_episode", "title_akas", "rating_feed", "title_dumps", "title_requests")
 
 
 @pytest.fixture(scope="session")
