@@ -9,14 +9,16 @@ write output put it under the session's shared checkpoint folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.plans import (
-    catalog_io, cleaning, directors, feed, genres, history, localization, model, network, quality, series, titles)
+    catalog_io, cleaning, directors, feed, genres, history, localization, model, network, quality, search, series, titles)
 from reelscope.session import reliable_checkpoint, scratch_path
 from reelscope.streaming import ratings as streaming
-from reelscope.sources.catalog import load_catalog, rating_feed, title_dumps
+from reelscope.sources.catalog import load_catalog, rating_feed, title_dumps, title_requests
 from reelscope.sources.reports import report_show
 
 
@@ -342,6 +344,12 @@ def vote_forecast(spark: SparkSession, root: str) -> DataFrame:
     return feed.vote_forecast(rating_feed(spark, root))
 
 
+def rating_at_checkpoints(spark: SparkSession, root: str) -> DataFrame:
+    """Ratings at the ends of the first three months of the feed."""
+    month_ends = [dt.date(2026, 1, 31), dt.date(2026, 2, 28), dt.date(2026, 3, 31)]
+    return feed.rating_at_checkpoints(rating_feed(spark, root), month_ends)
+
+
 def feed_heavy_titles(spark: SparkSession, root: str) -> DataFrame:
     return feed.feed_heavy_titles(rating_feed(spark, root))
 
@@ -352,6 +360,16 @@ def ratings_current_upsert(spark: SparkSession, root: str) -> DataFrame:
                                       scratch_path(spark, "ratings_current"))
 
 
+# Finding titles by text.
+
+def title_match(spark: SparkSession, root: str) -> DataFrame:
+    return search.title_match(_cat(spark, root), title_requests(spark, root))
+
+
+def title_search(spark: SparkSession, root: str) -> DataFrame:
+    return search.title_search(_cat(spark, root), title_requests(spark, root))
+
+
 # Ingestion, export and report delivery.
 
 def catalog_ingest(spark: SparkSession, root: str) -> DataFrame:

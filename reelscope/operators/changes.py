@@ -16,7 +16,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelscope.session import claim_output_root
 from reelscope.sources.catalog import path_exists
@@ -31,6 +30,11 @@ def write_day(df: DataFrame, path: str, day: dt.date) -> None:
        .partitionBy(DAY).parquet(path))
 
 
+def empty_row(like: DataFrame) -> DataFrame:
+    """One row of nulls with the columns of ``like``."""
+    return like.sparkSession.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in like.schema])
+
+
 def recorded_days(spark: SparkSession, path: str) -> list[dt.date]:
     """The days that the table under ``path`` holds, oldest first."""
     if not path_exists(spark, path):
@@ -73,6 +77,5 @@ def record_changes(copy: DataFrame, key: str, path: str, day: dt.date) -> bool:
     else:
         changed = now.withColumn("before", F.lit(None).cast(now.schema["after"].dataType))
     changed = changed.select("key", "before", "after")
-    mark = spark.createDataFrame([(None, None, None)], T.StructType([T.StructField(f.name, f.dataType) for f in changed.schema]))
-    write_day(changed.unionByName(mark), path, day)
+    write_day(changed.unionByName(empty_row(changed)), path, day)
     return True

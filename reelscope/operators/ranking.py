@@ -78,3 +78,20 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 def chart_series(df: DataFrame, label: str, value: str) -> DataFrame:
     """Ordered (label, value) pairs for a bar chart: value descending, label ascending."""
     return df.select(label, value).orderBy(F.desc_nulls_last(value), F.asc(label))
+
+
+def as_of(df: DataFrame, key: str, when: str, values: Sequence[str], moments: Sequence, moment: str) -> DataFrame:
+    """The last known ``values`` of every ``key`` at each of ``moments``.
+
+    ``df`` has at most a few rows per key and time ``when``. The moments are merged
+    into each key's rows in time order, and one pass carries the last non-null value
+    forward. Returns ``key``, ``moment`` and for each value a struct of ``value`` and
+    the time ``when`` it is from, NULL where there is none yet.
+    """
+    asked = F.explode(F.array(*[F.lit(m) for m in sorted(set(moments))])).alias(when)
+    rows = df.select(key, when, *values, F.lit(False).alias("_asked")).unionByName(
+        df.select(key).distinct().select(key, asked, F.lit(True).alias("_asked")), allowMissingColumns=True)
+    so_far = Window.partitionBy(key).orderBy(when, "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = [F.last(F.when(F.col(v).isNotNull(), F.struct(F.col(v).alias("value"), when)), ignorenulls=True).over(so_far)
+              .alias(v) for v in values]
+    return rows.select(key, F.col(when).alias(moment), "_asked", *known).filter("_asked").drop("_asked")

@@ -9,9 +9,13 @@ never sends all its rows to one task.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelscope.operators.ranking import as_of
 from reelscope.operators.relational import join_scalar, latest_by_key
 from reelscope.plans.series import best_rating_per_title
 from reelscope.session import reliable_checkpoint
@@ -68,6 +72,19 @@ def ratings_daily_close(feed: DataFrame) -> DataFrame:
                     F.col("_c.numVotes").alias("numVotes"), "snapshots"))
 
 
+def rating_at_checkpoints(feed: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Every title's rating and votes as last known on each of ``dates``.
+
+    ``averageRating`` comes from the title's latest day with a rating, ``ratedOn``,
+    and ``numVotes`` from its latest day with votes. Titles without a value by
+    then have NULL. The dates may lie outside the feed's period, and repeated ones count once.
+    """
+    closes = ratings_daily_close(feed)
+    known = as_of(closes, "tconst", "day", ["averageRating", "numVotes"], dates, "checkpoint")
+    return known.select("tconst", "checkpoint", "averageRating.value", F.col("averageRating.day").alias("ratedOn"),
+                        F.col("numVotes.value").alias("numVotes")).withColumnRenamed("value", "averageRating")
+
+
 def rating_change_log(feed: DataFrame) -> DataFrame:
     """Days on which a title's closing rating differs from its previous non-null close.
 

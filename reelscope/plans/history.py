@@ -11,10 +11,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelscope.functions.columns import list_items, parse_double, parse_int
-from reelscope.operators.changes import DAY, record_changes, recorded_days, write_day
+from reelscope.operators.changes import DAY, empty_row, record_changes, recorded_days, write_day
 
 TRACKED = ["titleType", "primaryTitle", "startYear", "endYear", "runtimeMinutes", "genres"]
 STATISTICS = ["movies", "rated", "ratingSum", "voteSum"]
@@ -97,9 +96,7 @@ def add_to_genre_stats(dump: DataFrame, day: dt.date, path: str, min_votes: int
     sums = [F.sum(c).cast(parts.schema[c].dataType).alias(c) for c in STATISTICS]
     counted = parts.groupBy("genre", "startYear").agg(*sums).filter("movies > 0")
     # A row without a genre marks a day even if it has no movies.
-    mark = spark.createDataFrame([(None,) * len(counted.columns)], T.StructType([
-        T.StructField(f.name, f.dataType) for f in counted.schema]))
-    write_day(counted.unionByName(mark), statistics, day)
+    write_day(counted.unionByName(empty_row(counted)), statistics, day)
 
 
 def genre_stats_by_dump(spark: SparkSession, path: str, min_titles: int = 500) -> DataFrame:

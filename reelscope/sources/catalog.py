@@ -62,6 +62,12 @@ def title_dumps(spark: SparkSession, root: str) -> DataFrame:
     return bind_by_name(spark.read.parquet(f"{root.rstrip('/')}/title_dumps.parquet"), TITLE_DUMPS_SCHEMA)
 
 
+def title_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Titles that people asked for, as typed: ``requestId, text``."""
+    return spark.read.parquet(f"{root.rstrip('/')}/title_requests.parquet").select(
+        F.col("requestId").cast("bigint"), F.col("text").cast("string"))
+
+
 @dataclass(frozen=True)
 class Catalog:
     """The six raw catalog tables, all columns strings, as loaded."""
