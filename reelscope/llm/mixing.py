@@ -23,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.llm.storage import stored, with_row_key
+from reelscope.llm.storage import row_matches, stored, unused_name, with_row_key
 
 GROUP_ROWS = 32
 MAX_REPEATS = 3
@@ -167,16 +167,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_repea
                 seed: int = 23) -> DataFrame:
     """``docs`` with every row repeated as often as the mix takes it, all columns kept.
 
-    Rows that repeat ``doc_id``, text and source share their copies evenly.
+    Rows that repeat ``doc_id``, text and source are numbered and take their
+    copies in turn, so the mix has exactly the planned number of words.
     """
-    copies = (mixed_copies(docs, weights, max_repeats, seed)
-              .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                       F.col("source").alias("_source"))
-              .agg(F.ceil(F.sum("copies") / F.count(F.lit(1))).cast("int").alias("_copies"))
-              .filter("_copies > 0"))
-    key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    same = (docs["doc_id"].eqNullSafe(F.col("_id")) & (key == F.col("_hash"))
-            & docs["source"].eqNullSafe(F.col("_source")))
-    return (docs.join(copies, same)
-                .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-                .select(*[docs[c] for c in docs.columns]))
+    copies = stored(mixed_copies(docs, weights, max_repeats, seed).groupBy("doc_id", "text_hash", "source")
+                    .agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("rows")).filter("copies > 0"),
+                    "mixing-copies")
+    taken, rows, turn = (unused_name(docs, name) for name in ("copies", "rows", "turn"))
+    found = (docs.alias("d").join(copies.alias("k"), row_matches("source"))
+                 .select("d.*", F.col("k.copies").alias(taken), F.col("k.rows").alias(rows)))
+    once = found.withColumn(turn, F.lit(1))
+    if not copies.filter("rows > 1").isEmpty():
+        alike = Window.partitionBy("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))), "source").orderBy(F.lit(0))
+        again = found.filter(F.col(rows) > 1).withColumn(turn, F.row_number().over(alike))
+        once = once.filter(F.col(rows) == 1).unionByName(again)
+    share = F.floor(F.col(taken) / F.col(rows)) + (F.col(turn) <= F.col(taken) % F.col(rows)).cast("int")
+    return once.withColumn(turn, F.explode(F.array_repeat(F.lit(0), share.cast("int")))).drop(taken, rows, turn)

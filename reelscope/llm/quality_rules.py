@@ -9,13 +9,14 @@ rejected as depleted.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.llm.storage import keep_rows, rows_once, stored, with_row_key
+from reelscope.llm.storage import keep_rows, row_matches, rows_once, stored, unused_name, with_row_key
 from reelscope.llm.textbytes import Piece, mix, pieces, range_hash, range_sums
 
 MIN_WORDS = 10
@@ -159,12 +160,12 @@ def judged_documents(docs: DataFrame, host: str = "source", min_words: int = MIN
     return _judged(docs, host, min_words, line_documents, line_share, line_documents_most).drop("host", "shared_at")
 
 
-def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the lines at the places ``_shared_at`` out of each ``text``."""
+def _without_lines(batches: Iterator[pa.RecordBatch], places: str) -> Iterator[pa.RecordBatch]:
+    """Take the lines at the places in column ``places`` out of each ``text``."""
     for batch in batches:
         texts = batch["text"].to_pylist()
-        for i in np.flatnonzero(batch["_shared_at"].is_valid().to_numpy(zero_copy_only=False)).tolist():
-            shared, at, left = set(batch["_shared_at"][i].as_py()), 0, []
+        for i in np.flatnonzero(batch[places].is_valid().to_numpy(zero_copy_only=False)).tolist():
+            shared, at, left = set(batch[places][i].as_py()), 0, []
             for line in texts[i].split("\n"):
                 full = bool(line.strip(" \t\n\v\f\r"))
                 if not (full and at in shared):
@@ -172,7 +173,7 @@ def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 at += full
             texts[i] = "\n".join(left)
         batch = batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, batch["text"].type))
-        yield batch.drop_columns(["_shared_at"])
+        yield batch.drop_columns([places])
 
 
 def cleaned_documents(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -181,12 +182,10 @@ def cleaned_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     All other columns are kept as they are; repeated rows stay once.
     """
     judged = _judged(docs, host, MIN_WORDS, LINE_DOCUMENTS, LINE_SHARE, LINE_DOCUMENTS_MOST).filter("kept")
-    verdicts = judged.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("host").alias("_host"),
-                             F.col("shared_at").alias("_shared_at")).distinct()
-    same = (docs["doc_id"].eqNullSafe(F.col("_id")) & docs[host].eqNullSafe(F.col("_host"))
-            & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_hash")))
-    kept = rows_once(docs, docs.join(verdicts, same).select(*[docs[c] for c in docs.columns], "_shared_at"))
-    return kept.mapInArrow(_without_lines, docs.schema)
+    verdicts = judged.select("doc_id", "text_hash", F.col("host").alias(host), "shared_at").distinct()
+    places = unused_name(docs, "shared_at")
+    found = docs.alias("d").join(verdicts.alias("k"), row_matches(host)).select("d.*", F.col("k.shared_at").alias(places))
+    return rows_once(docs, found).mapInArrow(partial(_without_lines, places=places), docs.schema)
 
 
 def drop_poor_documents(docs: DataFrame) -> DataFrame:

@@ -71,9 +71,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the 400-byte strings that also occur elsewhere."""
+    """Every document without the 400-byte strings that also occur elsewhere, and the text that is left.
+
+    A cut may split a character; its loose bytes show as replacement characters in ``text``.
+    """
     kept = repeated_spans.without_repeats(_documents(spark, folder))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def piece_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.session import scratch_path
@@ -30,6 +30,14 @@ def with_row_key(docs: DataFrame, *more: str) -> DataFrame:
     return docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"), *more)
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def rows_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """``kept``, some rows of ``docs``, with repeated rows once.
 
@@ -38,8 +46,18 @@ def rows_once(docs: DataFrame, kept: DataFrame) -> DataFrame:
     rows = with_row_key(docs).groupBy("doc_id", "text_hash").count()
     if rows.filter("count > 1").isEmpty():
         return kept
-    return (kept.withColumn("_hash", F.xxhash64(F.coalesce(F.col("text"), F.lit(""))))
-                .dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
+    digest = unused_name(kept, "text_hash")
+    return (kept.withColumn(digest, F.xxhash64(F.coalesce(F.col("text"), F.lit(""))))
+                .dropDuplicates(["doc_id", digest]).drop(digest))
+
+
+def row_matches(*more: str) -> Column:
+    """Whether row ``d`` of the documents has the key of row ``k``: ``doc_id``, ``text_hash`` and the columns ``more``."""
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))
+    same &= F.xxhash64(F.coalesce(F.col("d.text"), F.lit(""))) == F.col("k.text_hash")
+    for name in more:
+        same &= F.col(f"d.{name}").eqNullSafe(F.col(f"k.{name}"))
+    return same
 
 
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -47,7 +65,4 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
 
     ``keys`` holds ``doc_id`` and ``text_hash``.
     """
-    key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
-    kept = docs.join(keys.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")),
-                     docs["doc_id"].eqNullSafe(F.col("_id")) & (key == F.col("_hash")), "left_semi")
-    return rows_once(docs, kept)
+    return rows_once(docs, docs.alias("d").join(keys.alias("k"), row_matches(), "left_semi"))

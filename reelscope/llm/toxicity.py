@@ -122,7 +122,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL")
     if prior is None:
         prior = known.agg(F.avg("toxic")).first()[0] or 0.0
-    prior = min(max(prior, 1e-3), 0.5)
+    prior = min(max(prior, 1e-3), 1 - 1e-3)
     turn = F.xxhash64("doc_id", F.lit(5))
     toxic = known.filter("toxic = 1").select("doc_id").distinct().orderBy(turn, "doc_id").limit(max_examples)
     others = (docs.select("doc_id").filter("doc_id IS NOT NULL")

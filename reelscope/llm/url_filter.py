@@ -109,8 +109,9 @@ def _with_rules(urls: DataFrame, rules: Iterable[tuple[str, str]]) -> DataFrame:
     longest_first = F.struct((-F.length("suffix") - F.length("start")).alias("order"),
                              (F.col("verdict") != "allow").alias("blocks"), F.concat("suffix", "start").alias("name"),
                              "start", "verdict")
-    by_host = (parsed.select("host").distinct().withColumn("suffix", F.explode(suffixes)).join(listed, "suffix")
-                     .groupBy("host").agg(F.sort_array(F.collect_list(longest_first)).alias("rules")))
+    # Written first, so that the join knows its size and can split hosts with many pages.
+    by_host = stored(parsed.select("host").distinct().withColumn("suffix", F.explode(suffixes)).join(listed, "suffix")
+                           .groupBy("host").agg(F.sort_array(F.collect_list(longest_first)).alias("rules")), "host-rules")
     fitting = F.filter("rules", lambda r: F.col("path").startswith(r["start"]))
     return (parsed.join(by_host, "host", "left").withColumn("rule", F.get(fitting, F.lit(0)))
                   .select(*urls.columns, "host", "path", F.col("rule.name").alias("rule"),

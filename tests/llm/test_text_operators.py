@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from reelscope.llm import html_text, piece_encoding, quality_rules, token_counts, toxicity
@@ -86,13 +87,14 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.train_toxicity(docs, labels.limit(0)).weights.max() == 0
 
 
-def test_toxicity_where_much_text_is_toxic(spark):
-    texts = [(i, " ".join([*words(i, 40), *(["vileword"] if i % 5 < 2 else [])])) for i in range(900)]  # made up for this test
+@pytest.mark.parametrize("share", [0.4, 0.7])
+def test_toxicity_where_much_text_is_toxic(spark, share):
+    texts = [(i, " ".join([*words(i, 40), *(["vileword"] if i % 10 < 10 * share else [])])) for i in range(900)]  # made up for this test
     docs = documents(spark, texts)
-    labels = spark.createDataFrame([(i, int(i % 5 < 2)) for i in range(600)], "doc_id bigint, toxic int")
+    labels = spark.createDataFrame([(i, int(i % 10 < 10 * share)) for i in range(600)], "doc_id bigint, toxic int")
     model = toxicity.train_toxicity(docs.filter("doc_id < 600"), labels)
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, model).collect()}
-    assert np.mean([(scores[i] >= 0.5) == (i % 5 < 2) for i in range(600, 900)]) > 0.95
+    assert np.mean([(scores[i] >= 0.5) == (i % 10 < 10 * share) for i in range(600, 900)]) > 0.95
 
 
 def test_main_text_of_pages():
