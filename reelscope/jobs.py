@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.plans import (
-    catalog_io, cleaning, directors, feed, genres, history, localization, model, network, quality, search, series, titles)
+    catalog_io, cleaning, directors, feed, genres, history, localization, model, network, patterns, quality, search, series, titles)
 from reelscope.session import reliable_checkpoint, scratch_path
 from reelscope.streaming import ratings as streaming
 from reelscope.sources.catalog import load_catalog, rating_feed, title_dumps, title_requests
@@ -260,6 +260,10 @@ def director_market_reach(spark: SparkSession, root: str) -> DataFrame:
     return localization.director_market_reach(_cat(spark, root))
 
 
+def market_genre_priorities(spark: SparkSession, root: str) -> DataFrame:
+    return localization.market_genre_priorities(_cat(spark, root))
+
+
 def localization_opportunities(spark: SparkSession, root: str) -> DataFrame:
     return localization.localization_opportunities(_cat(spark, root))
 
@@ -360,6 +364,10 @@ def ratings_current_upsert(spark: SparkSession, root: str) -> DataFrame:
                                       scratch_path(spark, "ratings_current"))
 
 
+def crew_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.crew_patterns(_cat(spark, root))
+
+
 # Finding titles by text.
 
 def title_match(spark: SparkSession, root: str) -> DataFrame:
@@ -461,6 +469,11 @@ def genre_pulse_stream(spark: SparkSession, root: str) -> DataFrame:
     return _run_stream(spark, root, "genre_pulse_stream", start, streaming.read_genre_pulse)
 
 
+def rating_shift_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return _run_stream(spark, root, "rating_shift_alerts", streaming.start_rating_shift_stream,
+                       streaming.read_rating_shifts)
+
+
 # Rating model.
 
 def rating_model_from_metadata(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelscope.operators.ranking import as_of
 from reelscope.operators.relational import join_scalar, latest_by_key
 from reelscope.plans.series import best_rating_per_title
-from reelscope.session import reliable_checkpoint
+from reelscope.session import publish, reliable_checkpoint
 
 FEED_COLUMNS = ["eventId", "tconst", "averageRating", "numVotes", "snapshotAt", "receivedAt"]
 
@@ -102,6 +102,27 @@ def rating_change_log(feed: DataFrame) -> DataFrame:
                         (F.col("averageRating") - F.col("previousRating")).alias("delta")))
 
 
+def rating_shifts(closes: DataFrame, days: int = 7, min_ratings: int = 3, least: float = 0.1) -> DataFrame:
+    """Days on which a title's rating level moved, from its daily ratings ``tconst, day, averageRating``.
+
+    The level of a day is the mean of the daily ratings of the last ``days`` days; it is
+    compared with the mean of the ``days`` before. Both need ``min_ratings`` ratings and must
+    differ by ``least``. Of successive daily ratings shifted in one direction, the first is returned.
+    """
+    title = Window.partitionBy("tconst").orderBy(F.unix_date("day"))
+    new, old = title.rangeBetween(1 - days, 0), title.rangeBetween(1 - 2 * days, -days)
+    levels = (closes.filter("averageRating IS NOT NULL")
+                    .select("tconst", "day", F.avg("averageRating").over(old).alias("oldLevel"),
+                            F.avg("averageRating").over(new).alias("newLevel"),
+                            F.least(F.count("*").over(old), F.count("*").over(new)).alias("ratings"))
+                    .withColumn("shift", F.col("newLevel") - F.col("oldLevel")))
+    moved = (F.col("ratings") >= min_ratings) & (F.abs(F.round("shift", 9)) >= least)
+    directed = levels.withColumn("direction", F.when(moved, F.signum("shift")).otherwise(0.0))
+    before = F.lag("direction", 1, 0.0).over(title)
+    return (directed.withColumn("before", before).filter("direction != 0 AND direction != before")
+                    .select("tconst", "day", "oldLevel", "newLevel", "shift"))
+
+
 def ratings_late_arrivals(feed: DataFrame, grace_days: int = 1) -> DataFrame:
     """Events first received at least ``grace_days`` after the end of their snapshot day."""
     events = dedup_feed(feed)
@@ -213,15 +234,11 @@ def ratings_current(cat, feed: DataFrame) -> DataFrame:
 
 
 def write_current_ratings(cat, feed: DataFrame, out_root: str) -> DataFrame:
-    """Write the current ratings table to ``<out_root>/current`` and return it as written.
+    """Write the current ratings as a new version of the table under ``out_root`` and return it as written.
 
     The table is recomputed from the base ratings and the whole feed, so
     rerunning with the same feed (for example after a failed run) writes the
-    same table: no event is lost or applied twice.
+    same table: no event is lost or applied twice. Until it is complete, readers
+    (``session.read_published``) get the version before.
     """
-    from reelscope.session import claim_output_root
-
-    spark = feed.sparkSession
-    path = f"{claim_output_root(spark, out_root)}/current"
-    ratings_current(cat, feed).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return publish(ratings_current(cat, feed), out_root)

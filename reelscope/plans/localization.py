@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.functions import list_items, parse_int, round_half_up
+from reelscope.functions.columns import distinct_items
 from reelscope.operators.relational import conditional_share, join_scalar, unpivot_metrics
 from reelscope.plans.cleaning import clean_ratings, director_credits, movies, usable_ratings
 from reelscope.sources.catalog import Catalog
@@ -224,3 +225,23 @@ def localization_opportunities(cat: Catalog, min_votes: int = 1000, k: int = 10)
     best_first = Window.partitionBy("region").orderBy(F.desc("averageRating"), F.desc("numVotes"), "tconst")
     return (missing.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
                    .select("region", "rank", "tconst", "primaryTitle", "averageRating", "numVotes", "otherMarkets"))
+
+
+def market_genre_priorities(cat: Catalog, min_votes: int = 1000) -> DataFrame:
+    """How well each genre's localized movies rate in each market, against the genre's movies not localized there.
+
+    The movies elsewhere are those of the whole genre less the market's own, so
+    no movie is ever paired with the markets that it lacks. Ratings are summed
+    as decimals and give the same means in any order.
+    """
+    films = (cat.title_basics.filter(F.col("titleType") == "movie").select("tconst", distinct_items("genres").alias("genres"))
+             .join(usable_ratings(cat.title_ratings).filter(F.col("numVotes") >= min_votes), "tconst")
+             .select("tconst", F.explode("genres").alias("genre"), F.col("averageRating").cast("decimal(18,9)").alias("rating")))
+    whole = films.groupBy("genre").agg(F.count("*").alias("all"), F.sum("rating").alias("allSum"))
+    markets = _localized_rows(cat).select(F.col("titleId").alias("tconst"), "region").distinct()
+    own = films.join(markets, "tconst").groupBy("region", "genre").agg(F.count("*").alias("movies"), F.sum("rating").alias("ownSum"))
+    avg = F.col("ownSum").cast("double") / F.col("movies")
+    elsewhere = F.try_divide((F.col("allSum") - F.col("ownSum")).cast("double"), F.col("all") - F.col("movies"))
+    return own.join(whole, "genre").select("region", "genre", "movies", round_half_up(avg).alias("avgRating"),
+                                           round_half_up(elsewhere).alias("elsewhereRating"),
+                                           round_half_up(avg - elsewhere).alias("lift"))

@@ -108,3 +108,32 @@ def claim_output_root(spark: SparkSession, root: str) -> str:
         fs.mkdirs(path)
         fs.create(marker, True).close()
     return root.rstrip("/")
+
+
+def _versions(spark: SparkSession, root: str) -> dict[int, bool]:
+    """Numbers of the versions of a published table, and whether each is complete."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [f.getPath() for f in fs.listStatus(path) if f.getPath().getName().startswith("version-")]
+    return {int(p.getName().removeprefix("version-")): fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")) for p in found}
+
+
+def publish(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next version of the table under ``root`` and return it as written.
+
+    Earlier versions stay as they are, so a run that stops half-way takes nothing
+    from readers. Delete versions that nobody reads any more as you see fit.
+    """
+    spark = df.sparkSession
+    root = claim_output_root(spark, root)
+    df.write.parquet(f"{root}/version-{max(_versions(spark, root), default=0) + 1:06d}")
+    return read_published(spark, root)
+
+
+def read_published(spark: SparkSession, root: str) -> DataFrame:
+    """The latest complete version of the table that ``publish`` keeps under ``root``."""
+    complete = [number for number, whole in _versions(spark, root).items() if whole]
+    if not complete:
+        raise FileNotFoundError(f"{root} holds no complete version of a table")
+    return spark.read.parquet(f"{root}/version-{max(complete):06d}")
