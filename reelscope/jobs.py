@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.plans import (
-    catalog_io, cleaning, directors, feed, genres, history, localization, model, network, patterns, quality, search, series, titles)
+    catalog_io, cleaning, directors, feed, genres, history, localization, model, network, patterns, quality, search, series, similar, subset, titles)
 from reelscope.session import reliable_checkpoint, scratch_path
 from reelscope.streaming import ratings as streaming
 from reelscope.sources.catalog import load_catalog, rating_feed, title_dumps, title_requests
@@ -139,6 +139,10 @@ def director_genre_specialists(spark: SparkSession, root: str) -> DataFrame:
     return directors.director_genre_specialists(_cat(spark, root))
 
 
+def director_rank_confidence(spark: SparkSession, root: str) -> DataFrame:
+    return directors.director_rank_confidence(_cat(spark, root))
+
+
 def director_stats_by_person(spark: SparkSession, root: str) -> DataFrame:
     return directors.director_stats_by_person(_cat(spark, root))
 
@@ -368,6 +372,10 @@ def crew_patterns(spark: SparkSession, root: str) -> DataFrame:
     return patterns.crew_patterns(_cat(spark, root))
 
 
+def similar_titles(spark: SparkSession, root: str) -> DataFrame:
+    return similar.similar_titles(_cat(spark, root))
+
+
 # Finding titles by text.
 
 def title_match(spark: SparkSession, root: str) -> DataFrame:
@@ -405,6 +413,11 @@ def genre_trend_chart_series(spark: SparkSession, root: str) -> DataFrame:
     return catalog_io.genre_trend_chart_series(spark, path)
 
 
+def catalog_subset(spark: SparkSession, root: str) -> DataFrame:
+    """A hundredth of all works with everything that belongs to them, as seven small tables."""
+    return subset.write_subset(_cat(spark, root), rating_feed(spark, root), scratch_path(spark, "catalog_subset"))
+
+
 # The catalog through time, from successive dumps.
 
 def title_history(spark: SparkSession, root: str) -> DataFrame:

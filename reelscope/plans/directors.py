@@ -7,6 +7,10 @@ year - and their most frequent genre is pooled over everyone with that name.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from reelscope.functions import list_items, parse_int, round_half_up, span_label
 from reelscope.operators.ranking import top_dense_ranks
 from reelscope.operators.relational import group_mode
 from reelscope.plans.cleaning import clean_people, clean_ratings, director_credits, movies
+from reelscope.session import reliable_checkpoint
 from reelscope.sources.catalog import Catalog
 
 
@@ -194,3 +199,57 @@ def director_genre_specialists(cat: Catalog, min_votes: int = 1000, min_in_genre
                    round_half_up(inside_mean - outside_mean).alias("lift"))
     return out.filter((F.col("inGenre") >= min_in_genre) & (F.col("outsideGenre") >= min_outside)
                       & (F.col("lift") >= margin))
+
+
+def _draws(batches: Iterator[pa.RecordBatch], resamples: int) -> Iterator[tuple[dict, np.ndarray]]:
+    """Each director with the score of every resample, in hundredths.
+
+    How often each distinct rating is drawn follows a multinomial distribution, so
+    long filmographies cost no more than short ones.
+    """
+    for batch in batches:
+        for row in batch.to_pylist():
+            values, counts = np.unique(row["ratings"], return_counts=True)
+            drawn = np.random.default_rng(row["seed"] & (2**63 - 1)).multinomial(counts.sum(), counts / counts.sum(), resamples)
+            # Half-up, after the noise of summing doubles is rounded away.
+            yield row, np.floor(np.round(drawn @ values / counts.sum() * 100, 7) + 0.5).astype(np.int64)
+
+
+def director_rank_confidence(cat: Catalog, ranks: int = 5, resamples: int = 10_000, seed: int = 17) -> DataFrame:
+    """How sure report B's ranking is: the chance that each prolific director stays among the top.
+
+    The rated movies of every director are drawn again with replacement, many times over. In
+    each resample, the directors with the ``ranks`` highest distinct mean ratings are in the
+    top. ``low`` and ``high`` enclose 95% of a director's means. Directors are dealt over
+    all tasks, which draw the same numbers twice: first to find what the top takes in
+    each resample, then to count who reaches it. The same seed gives the same rows.
+    """
+    identity = ["primaryName", "birthYear", "deathYear"]
+    directors = reliable_checkpoint(
+        director_movies(cat).groupBy(*identity)
+        .agg(F.count("*").alias("filmCount"), round_half_up(F.avg("averageRating")).alias("avgRating"),
+             F.array_sort(F.collect_list("averageRating")).alias("ratings"))
+        .filter((F.col("filmCount") >= 10) & (F.size("ratings") > 0))
+        .withColumn("seed", F.xxhash64(*identity, F.lit(seed))))
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = np.full((resamples, ranks), -1)
+        for _, scores in _draws(batches, resamples):
+            new = np.where((top == scores[:, None]).any(axis=1), -1, scores)
+            top = np.sort(np.column_stack([top, new]), axis=1)[:, 1:]
+        yield pa.RecordBatch.from_pydict({"resample": np.repeat(np.arange(resamples), ranks), "score": top.ravel()})
+
+    highest = F.slice(F.reverse(F.array_sort(F.collect_set("score"))), 1, ranks)
+    needed = (directors.mapInArrow(best, "resample bigint, score bigint").filter("score >= 0").groupBy("resample")
+                       .agg(F.array_min(highest).alias("needed")).orderBy("resample").toArrow()["needed"].to_numpy())
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, scores in _draws(batches, resamples):
+            low, high = np.quantile(scores, [0.025, 0.975]) / 100
+            yield pa.RecordBatch.from_pylist([{**{c: row[c] for c in [*identity, "filmCount", "avgRating"]},
+                                               "topChance": float((scores >= needed).mean()), "low": low, "high": high}], schema)
+
+    schema = pa.schema([("primaryName", pa.string()), ("birthYear", pa.int32()), ("deathYear", pa.int32()),
+                        ("filmCount", pa.int64()), *[(c, pa.float64()) for c in ("avgRating", "topChance", "low", "high")]])
+    return directors.mapInArrow(judge, "primaryName string, birthYear int, deathYear int, filmCount bigint, "
+                                       "avgRating double, topChance double, low double, high double")
