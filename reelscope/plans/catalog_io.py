@@ -18,8 +18,8 @@ from reelscope.operators.ranking import chart_series
 from reelscope.plans import directors, genres, localization, series
 from reelscope.plans.cleaning import director_credits
 from reelscope.plans.quality import catalog_quality_profile, column_profile
-from reelscope.session import claim_output_root
-from reelscope.sources.catalog import Catalog
+from reelscope.session import claim_output_root, reliable_checkpoint
+from reelscope.sources.catalog import Catalog, save_catalog
 from reelscope.sources.reports import report_csv, report_scan, report_show
 from reelscope.sources.schemas import (
     CATALOG_TABLES, DOUBLE_COLUMNS, INT_COLUMNS, RAW_SCHEMAS, REPORT_SCHEMAS)
@@ -104,25 +104,21 @@ REPORT_HEADINGS = (
 
 
 def four_reports(cat: Catalog) -> list[DataFrame]:
-    """Reports A to D with their default parameters, in print order."""
-    return [genres.top_genre_trends(cat), directors.top_directors(cat),
-            series.top_series_benchmark(cat), localization.localization_share(cat)]
-
-
-def catalog_reports_entry(spark: SparkSession, cat: Catalog, show_rows: int = 20) -> DataFrame:
-    """Print the four reports under their headings; return how many rows each showed.
+    """Reports A to D with their default parameters, in print order.
 
     The frames that reports B and C read in several branches are computed
-    once into the shared checkpoint folder before the reports run.
+    once into the shared checkpoint folder.
     """
-    from reelscope.session import reliable_checkpoint
+    return [genres.top_genre_trends(cat),
+            directors.top_directors(cat, rows=reliable_checkpoint(directors.director_movies(cat))),
+            series.top_series_benchmark(cat, profile=reliable_checkpoint(series.series_profile(cat))),
+            localization.localization_share(cat)]
 
-    reports = [genres.top_genre_trends(cat),
-               directors.top_directors(cat, rows=reliable_checkpoint(directors.director_movies(cat))),
-               series.top_series_benchmark(cat, profile=reliable_checkpoint(series.series_profile(cat))),
-               localization.localization_share(cat)]
+
+def catalog_reports_entry(spark: SparkSession, cat: Catalog, show_rows: int = 20) -> DataFrame:
+    """Print the four reports under their headings; return how many rows each showed."""
     shown = []
-    for i, (heading, report) in enumerate(zip(REPORT_HEADINGS, reports), start=1):
+    for i, (heading, report) in enumerate(zip(REPORT_HEADINGS, four_reports(cat)), start=1):
         printed = report_show(report, heading, show_rows)
         shown.append((i, heading, printed.limit(show_rows).count()))
     return spark.createDataFrame(shown, "ordinal int, heading string, rowsShown bigint")
@@ -134,8 +130,7 @@ SAVED_REPORT_NAMES = ("top_genre_trends", "top_directors", "top_tv_series", "loc
 def report_export(spark: SparkSession, cat: Catalog, out_root: str) -> DataFrame:
     """Save the four reports as CSV with headers, then read each back typed."""
     out_root = claim_output_root(spark, out_root)
-    frames = [genres.top_genre_trends(cat), directors.top_directors(cat),
-              series.top_series_benchmark(cat), localization.localization_metric_summary(cat)]
+    frames = [*four_reports(cat)[:3], localization.localization_metric_summary(cat)]
     result = None
     for name, df in zip(SAVED_REPORT_NAMES, frames):
         path = f"{out_root}/{name}"
@@ -165,14 +160,16 @@ def genre_trend_chart_series(spark: SparkSession, saved_report_a: str) -> DataFr
 def catalog_figures(spark: SparkSession, cat: Catalog, out_root: str) -> DataFrame:
     """The figures of the four reports, the ingestion and the quality profile as ``job, label, value`` rows.
 
-    The typed tables of the ingestion are written under ``out_root``.
+    The raw tables are first saved under ``out_root``, so that dumps which only one task can
+    unpack are unpacked once and not for every job. The typed tables of the ingestion go there too.
     """
+    cat = save_catalog(cat, f"{claim_output_root(spark, out_root)}/raw")
     frames = dict(zip(("top_genre_trends", "top_directors", "top_series_benchmark"), four_reports(cat)))
     figures = [(job, df, F.col(label), value) for (job, df), (label, value) in zip(frames.items(), (
         ("genre", "bestIncrease"), ("primaryName", "avgRating"), ("primaryTitle", "ratingDiff")))]
     figures += [
         ("localization_share", localization.localization_metric_summary(cat), F.col("metric"), "value"),
-        ("catalog_ingest", catalog_ingest(spark, cat, out_root), F.col("table"), "rowsWritten"),
+        ("catalog_ingest", catalog_ingest(spark, cat, f"{out_root}/typed"), F.col("table"), "rowsWritten"),
         ("catalog_quality_profile", catalog_quality_profile(cat), F.concat_ws(".", "table", "column"), "nulls"),
     ]
     rows = [df.select(F.lit(job).alias("job"), label.alias("label"), F.col(value).cast("double").alias("value"))

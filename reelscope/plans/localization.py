@@ -209,22 +209,24 @@ def localization_opportunities(cat: Catalog, min_votes: int = 1000, k: int = 10)
     """Per market, the ``k`` best-rated movies with enough votes that have no localized title there.
 
     Each movie carries the list of its markets and is expanded by the ones it
-    lacks; both lists are as short as the list of region codes. The rank limit
-    applies within each task first, so a market never gathers all movies.
+    lacks, with nothing but its key and what it is ranked by. The rank limit
+    applies within each task first, so a market never gathers all movies. Titles are
+    looked up for the few movies that are left.
     """
     localized = _localized_rows(cat).select(F.col("titleId").alias("tconst"), "region")
     every = localized.agg(F.collect_set("region").alias("_every"))
     own = localized.groupBy("tconst").agg(F.collect_set("region").alias("_own"))
-    films = (cat.title_basics.filter(F.col("titleType") == "movie").select("tconst", "primaryTitle").distinct()
+    names = cat.title_basics.filter(F.col("titleType") == "movie").select("tconst", "primaryTitle").distinct()
+    films = (names.select("tconst")
              .join(usable_ratings(cat.title_ratings).filter(F.col("numVotes") >= min_votes), "tconst")
              .join(own, "tconst", "left")
              .withColumn("_own", F.coalesce("_own", F.array().cast("array<string>"))))
     missing = join_scalar(films, every).select(
-        F.explode(F.array_except("_every", "_own")).alias("region"), "tconst", "primaryTitle", "averageRating",
+        F.explode(F.array_except("_every", "_own")).alias("region"), "tconst", "averageRating",
         "numVotes", F.size("_own").cast("bigint").alias("otherMarkets"))
     best_first = Window.partitionBy("region").orderBy(F.desc("averageRating"), F.desc("numVotes"), "tconst")
     return (missing.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
-                   .select("region", "rank", "tconst", "primaryTitle", "averageRating", "numVotes", "otherMarkets"))
+                   .join(names, "tconst").select("region", "rank", "tconst", "primaryTitle", "averageRating", "numVotes", "otherMarkets"))
 
 
 def market_genre_priorities(cat: Catalog, min_votes: int = 1000) -> DataFrame:

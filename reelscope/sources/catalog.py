@@ -97,3 +97,10 @@ def load_catalog(spark: SparkSession, root: str, fmt: str | None = None) -> Cata
     if fmt is None:
         fmt = "parquet" if path_exists(spark, f"{root.rstrip('/')}/title_basics.parquet") else "tsv"
     return Catalog(**{name: raw_table(spark, root, name, fmt) for name in CATALOG_TABLES})
+
+
+def save_catalog(cat: Catalog, root: str) -> Catalog:
+    """Write the raw tables once as Parquet under ``root``, in files of even size, and return them as written."""
+    for name, table in cat.tables().items():
+        table.hint("rebalance").write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+    return load_catalog(table.sparkSession, root, "parquet")
