@@ -5,8 +5,9 @@ text. Blocks inside menus, footers, adverts and the like are dropped by their
 element or its class, unless a class marks an element that holds most of the
 article. The others are ranked by how much text they have for each
 tag; the ratios are smoothed along the page, and blocks over the threshold are
-taken for content. The article elements around most of that content, or else the
-innermost element around all of it, are kept with all their blocks, short ones too.
+taken for content. The article elements around most of that content are kept with
+all their blocks, short ones too. On a page without such elements the ratios alone tell
+where the article begins and ends, but for headings and short sentences at its edges.
 """
 
 from __future__ import annotations
@@ -39,8 +40,10 @@ HEADS = frozenset(["header"])
 # Elements that are furniture unless they hold most of the article, as forms around a whole page do.
 DOUBTFUL = frozenset(["form"])
 ARTICLES = frozenset(["article", "main"])
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SMOOTHING = 1.0
 
+_SENTENCE = re.compile(r"[.!?\u2026\u3002][\"')\]\u00bb\u201d\u2019]*$")
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -49,6 +52,7 @@ class _Block(NamedTuple):
     tags: int
     containers: tuple[int, ...]  # numbers of the containers around it, outermost first
     marked: tuple[int, ...]  # numbers of the elements around it whose names speak of furniture
+    heading: bool = False
 
 
 class _Element(NamedTuple):
@@ -77,7 +81,8 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self._text).split())
         state = self._state()
         if text and not state.furniture:
-            self.blocks.append(_Block(text, self._tags, state.containers, state.marked))
+            heading = any(e.tag in HEADINGS for e in self._open)
+            self.blocks.append(_Block(text, self._tags, state.containers, state.marked, heading))
         self._text, self._tags = [], 0
 
     def _is_marked(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -159,16 +164,31 @@ def _without_furniture(blocks: list[_Block], articles: dict[int, str]) -> list[_
     return [b for b in blocks if all(share[m] > half for m in b.marked)]
 
 
-def _article(blocks: list[_Block], content: np.ndarray, articles: dict[int, str]) -> list[_Block]:
-    """All blocks of the elements that enclose the ``content``, given by its size in each block."""
+def _article(blocks: list[_Block], ratios: np.ndarray, articles: dict[int, str]) -> list[_Block]:
+    """All blocks of the article that the text-to-tag ``ratios`` point at."""
+    smooth = _smoothed(ratios)
+    threshold = min(smooth.std(), smooth.max())
+    content = np.where(smooth >= threshold, [len(b.text) for b in blocks], 0)
     for tag in ("article", "main"):
         inside = [any(articles.get(c) == tag for c in b.containers) for b in blocks]
         if content[inside].sum() > content.sum() / 2:
             return [b for b, within in zip(blocks, inside, strict=True) if within]
-    around = [set(b.containers) for b, size in zip(blocks, content, strict=True) if size]
-    # Elements are numbered in page order, so the innermost of a nest has the largest number.
-    innermost = max(set.intersection(*around), default=None)
-    return [b for b in blocks if innermost is None or innermost in b.containers]
+
+    # Smoothing lifts whatever stands next to long text, and short paragraphs stay under the
+    # threshold: sentences and headings at the edges belong to the article, other short blocks do not.
+    own = ratios >= threshold
+    told = own | np.array([b.heading or bool(_SENTENCE.search(b.text)) for b in blocks])
+    region = np.flatnonzero(content)
+    first, last = int(region[0]), int(region[-1])
+    while first < last and not told[first]:
+        first += 1
+    while last > first and not told[last]:
+        last -= 1
+    while told[max(first - 2, 0):first].any():  # over at most one other block
+        first -= 1 if told[first - 1] else 2
+    while told[last + 1:last + 3].any():
+        last += 1 if told[last + 1] else 2
+    return blocks[first:last + 1]
 
 
 def main_text(html: str) -> str:
@@ -180,10 +200,8 @@ def main_text(html: str) -> str:
     blocks = _without_furniture(parser.blocks, parser.articles)
     if not blocks:
         return ""
-    sizes = np.array([len(b.text) for b in blocks], dtype=float)
-    smooth = _smoothed(sizes / np.maximum([b.tags for b in blocks], 1))
-    content = np.where(smooth >= min(smooth.std(), smooth.max()), sizes, 0)
-    return "\n\n".join(b.text for b in _article(blocks, content, parser.articles))
+    ratios = np.array([len(b.text) / max(b.tags, 1) for b in blocks])
+    return "\n\n".join(b.text for b in _article(blocks, ratios, parser.articles))
 
 
 def extracted_texts(pages: DataFrame) -> DataFrame:

@@ -135,6 +135,17 @@ def test_whole_article_around_a_long_part():
     assert html_text.main_text(page).split("\n\n") == [*parts[2:7], second]
 
 
+def test_ratios_find_the_article_on_pages_of_plain_blocks(monkeypatch):
+    # A made-up page whose elements and names say nothing about what they hold.
+    long = " ".join(["Words that tell a story go on and on."] * 12)
+    links = "".join(f"<div><a href=/{i}><b>Part {i}</b></a></div>" for i in range(12))
+    page = (f"<body><div>{links}</div><div><h2>The title</h2><div>It was late.</div><div>{long}</div><div>{long}</div>"
+            f"<div>So it ended.</div></div><div>{links}</div></body>")
+    assert html_text.main_text(page) == "\n\n".join(["The title", "It was late.", long, long, "So it ended."])
+    monkeypatch.setattr(html_text, "_smoothed", np.ones_like)  # without the ratios, links are as good as text
+    assert "Part 3" in html_text.main_text(page)
+
+
 def test_pages_with_nulls(spark):
     pages = spark.createDataFrame([(1, "u", None), (None, None, "<p>a"), (1, "u", None)],
                                   "page_id bigint, url string, html string")
