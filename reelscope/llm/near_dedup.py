@@ -7,10 +7,12 @@ name, so similar documents keep meeting while others part. With 1 / threshold
 children on average, a pair at the threshold is expected to stay together in
 one child of every node, and independent trees raise the recall.
 
-A node with few documents is compared exhaustively. So is a node that no longer
-shrinks because its documents are all alike; it is split into blocks, and each
-pair of blocks is a task of its own. Signatures find candidates; links are
-confirmed on the full shingle sets.
+A node with few documents is compared exhaustively. A node that no longer
+shrinks because its documents are all alike is dealt into blocks, and a few of
+its documents, the hubs, join every block: they connect near copies of all blocks
+without comparing each with each. Only documents that are still apart from the
+largest group of their node are then compared with all of it. Signatures find
+candidates; links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.storage import keep_rows, stored, with_row_key
@@ -29,6 +31,8 @@ from reelscope.operators.graph import connected_components
 SIGNATURE = 64
 TREES = 10
 NODE_DOCUMENTS = 256
+# Documents of a large node that take part in each of its blocks.
+HUBS = 8
 # A child that keeps this share of its parent's documents is not worth splitting again.
 ALIKE_SHARE = 0.8
 # Signatures estimate similarity with a standard error under 0.05 near the threshold.
@@ -145,11 +149,11 @@ def _components(linked: np.ndarray) -> np.ndarray:
 
 
 def _candidates(least_equal: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Split compared nodes into clusters of documents whose signatures are alike enough."""
+    """Split tasks into clusters of documents of different parts whose signatures are alike enough."""
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
             table = table.combine_chunks()
-            tasks, ids = table["task"].to_numpy(), table["set_id"].to_numpy()
+            tasks, ids, parts = (table[c].to_numpy() for c in ("task", "set_id", "part"))
             signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, SIGNATURE)
             begin = np.flatnonzero(np.append(True, tasks[1:] != tasks[:-1]))
             sizes = np.diff(np.append(begin, len(tasks)))
@@ -161,7 +165,9 @@ def _candidates(least_equal: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
                     for i in range(SIGNATURE):
                         values = signatures[rows, i]
                         equal += values[:, :, None] == values[:, None, :]
-                    labels = _components(equal >= least_equal)
+                    part = parts[rows]
+                    apart = (part[:, :, None] != part[:, None, :]) | np.eye(size, dtype=bool)
+                    labels = _components((equal >= least_equal) & apart)
                     cluster = (np.arange(len(some))[:, None] * size + labels).ravel()
                     member = ids[rows.ravel()]
                     shared = np.bincount(cluster, minlength=len(cluster))[cluster] > 1
@@ -207,6 +213,42 @@ def _links(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return links
 
 
+def _blocks(leaves: DataFrame, node_documents: int) -> DataFrame:
+    """The tasks that each node is compared in: ``set_id, task``; their rows grow in proportion to the node."""
+    blocks = F.ceil(F.col("size") / node_documents).cast("int")
+    own = F.pmod(F.xxhash64("set_id", F.lit(3)), blocks).cast("int")
+    dealt = leaves.select("set_id", F.xxhash64("node", own).alias("task"))
+    lowest = [F.min_by("set_id", F.xxhash64("set_id", F.lit(10 + i))) for i in range(HUBS)]
+    hubs = (leaves.filter(F.col("size") > node_documents).groupBy("node", "size")
+                  .agg(F.array_distinct(F.array(*lowest)).alias("hubs"))
+                  .select("node", "size", F.explode("hubs").alias("set_id"))
+                  .withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).filter(F.col("block") != own))
+    return dealt.unionByName(hubs.select("set_id", F.xxhash64("node", "block").alias("task")))
+
+
+def _remaining(leaves: DataFrame, groups: DataFrame, node_documents: int) -> DataFrame:
+    """Tasks for the documents of large nodes that are not in the largest group there: ``set_id, part, task``.
+
+    Each of them meets every document of its node; ``part`` is the group that a
+    document is in already.
+    """
+    members = (leaves.filter(F.col("size") > node_documents).join(groups, "set_id", "left")
+                     .select("node", "size", "set_id", F.coalesce("component", "set_id").alias("part")))
+    counts = members.groupBy("node", "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = counts.groupBy("node").agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("all"))
+    split = largest.select("node", F.col("most.part").alias("main"), (F.col("all") - F.col("most.n")).alias("others"))
+    members = members.join(split.filter("others > 0"), "node")
+
+    def dealt(count: str, salt: int) -> tuple[Column, Column]:
+        blocks = F.ceil(F.col(count) / node_documents).cast("int")
+        return F.pmod(F.xxhash64("set_id", F.lit(salt)), blocks).cast("int"), F.sequence(F.lit(0), blocks - 1)
+
+    (row, rows), (column, columns) = dealt("others", 4), dealt("size", 5)
+    other = members.filter(F.col("part") != F.col("main")).withColumn("row", row).withColumn("column", F.explode(columns))
+    every = members.withColumn("column", column).withColumn("row", F.explode(rows))
+    return other.unionByName(every).select("set_id", "part", F.xxhash64("node", "row", "column").alias("task")).distinct()
+
+
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, trees: int = TREES,
                     node_documents: int = NODE_DOCUMENTS) -> DataFrame:
     """Group documents whose shingle sets overlap by at least ``percent`` of their union.
@@ -226,28 +268,31 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, tre
     sets = stored(described.filter("n_shingles > 0").select("set_id", "signature").distinct(), "shingle-sets")
     leaves = _leaves(sets, percent / 100, trees, node_documents)
 
-    # Large nodes of documents that are all alike: every pair of blocks is one task.
-    blocks = F.ceil(F.col("size") / node_documents).cast("int")
-    block = F.pmod(F.xxhash64("set_id", F.lit(3)), blocks).cast("int")
-    tasks = (leaves.withColumn("own", block).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-                   .select("set_id", F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
-                   .alias("task")))
-    compared = tasks.join(sets, "set_id").repartition("task").sortWithinPartitions("task", "set_id")
     least = int(np.floor(SIGNATURE * (percent / 100 - ESTIMATE_SLACK)))
-    clusters = stored(compared.select("task", "set_id", "signature")
-                              .mapInArrow(_candidates(least), "cluster bigint, set_id bigint").distinct(), "clusters")
-
-    # One text stands for each set that has candidates.
-    texts = (described.join(clusters.select("set_id").distinct(), "set_id", "left_semi")
-                      .groupBy("set_id").agg(F.min(F.struct("text_hash", "doc_id")).alias("row"))
-                      .select("set_id", F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash")))
-    keyed = with_row_key(docs)
-    wanted = (keyed.join(texts, keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["text_hash"] == F.col("_hash")))
-                   .select("set_id", "text").mapInArrow(_sets(words_each), "set_id bigint, shingles binary"))
-    links = (clusters.join(wanted, "set_id").repartition("cluster").sortWithinPartitions("cluster", "set_id")
-                     .select("cluster", "set_id", "shingles")
-                     .mapInArrow(_links(percent), "link bigint, set_id bigint").distinct())
-    groups = connected_components(stored(links, "links"), "link", "set_id")
+
+    def confirmed(tasks: DataFrame) -> DataFrame:
+        """Links between documents of different parts that meet in one of the ``tasks``."""
+        compared = tasks.join(sets, "set_id").repartition("task").sortWithinPartitions("task", "set_id")
+        clusters = stored(compared.select("task", "set_id", "part", "signature")
+                                  .mapInArrow(_candidates(least), "cluster bigint, set_id bigint").distinct(), "clusters")
+        # One text stands for each set that has candidates.
+        texts = (described.join(clusters.select("set_id").distinct(), "set_id", "left_semi")
+                          .groupBy("set_id").agg(F.min(F.struct("text_hash", "doc_id")).alias("row"))
+                          .select("set_id", F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash")))
+        keyed = with_row_key(docs)
+        wanted = (keyed.join(texts, keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["text_hash"] == F.col("_hash")))
+                       .select("set_id", "text").mapInArrow(_sets(words_each), "set_id bigint, shingles binary"))
+        return stored(clusters.join(wanted, "set_id").repartition("cluster").sortWithinPartitions("cluster", "set_id")
+                              .select("cluster", "set_id", "shingles")
+                              .mapInArrow(_links(percent), "link bigint, set_id bigint").distinct(), "links")
+
+    links = confirmed(_blocks(leaves, node_documents).withColumn("part", F.col("set_id")))
+    groups = connected_components(links, "link", "set_id")
+    remaining = stored(_remaining(leaves, groups, node_documents), "remaining")
+    if not remaining.isEmpty():
+        more = confirmed(remaining)
+        if not more.isEmpty():
+            groups = connected_components(links.unionByName(more), "link", "set_id")
 
     labelled = (described.drop("signature").join(groups, "set_id", "left")
                          .withColumn("component", F.coalesce("component", "set_id")))

@@ -60,11 +60,25 @@ def test_near_duplicates_match_brute_force(spark):
         for _ in range(pick.randrange(1, 5)):
             changed[pick.randrange(120)] = f"c{pick.randrange(9999)}"
         texts.append((1000 + i, " ".join(changed)))
+    for i, (_, copy) in enumerate(texts[-20:]):  # each near one of these copies, but not near most others
+        outer = copy.split(" ")
+        for k in range(3):
+            outer[20 + 40 * k] = f"o{i}-{k}"
+        texts.append((2000 + i, " ".join(outer)))
     found = near_dedup.near_duplicates(documents(spark, texts), 3, 85, node_documents=16).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == _near_components(texts, 3, 85)
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_comparisons_grow_in_proportion_to_a_group(spark):
+    def rows(n):
+        node = spark.range(n).selectExpr("1L AS node", f"{n}L AS size", "id AS set_id")
+        return near_dedup._blocks(node, 64).count()
+
+    assert rows(64) == 64
+    assert rows(64_000) < 1.2 * 64_000
+
+
 def test_near_duplicates_without_rows_or_ids(spark):
     docs = documents(spark, odd_texts())
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
