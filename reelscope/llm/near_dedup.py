@@ -33,8 +33,10 @@ TREES = 10
 NODE_DOCUMENTS = 256
 # Documents of a large node that take part in each of its blocks.
 HUBS = 8
-# A child that keeps this share of its parent's documents is not worth splitting again.
+# Documents of which this share stays together for so many levels in a row are alike. One level tells
+# little: documents that only share a passage may all have their minwise value from it.
 ALIKE_SHARE = 0.8
+ALIKE_LEVELS = 3
 # Signatures estimate similarity with a standard error under 0.05 near the threshold.
 ESTIMATE_SLACK = 0.18
 
@@ -114,7 +116,8 @@ def _leaves(sets: DataFrame, threshold: float, trees: int, node_documents: int)
     """Nodes to compare: ``node, size, set_id``, from all trees."""
     more = 1 / threshold - 1  # chance of a second child
     members = sets.select("set_id", F.explode(F.sequence(F.lit(1), F.lit(trees))).alias("tree"))
-    members = members.select("set_id", F.xxhash64("tree").alias("node"), F.lit(2**62).alias("size"))
+    members = members.select("set_id", F.xxhash64("tree").alias("node"), F.lit(2**62).alias("size"),
+                             F.lit(0).alias("alike"))
     leaves, level = None, 0
     while True:
         # The node alone decides on its children, so all of its documents agree.
@@ -122,16 +125,17 @@ def _leaves(sets: DataFrame, threshold: float, trees: int, node_documents: int)
         at = F.pmod(F.xxhash64("node", "child"), F.lit(SIGNATURE)) * 4 + 1
         parts = (members.join(sets.select("set_id", "signature"), "set_id")
                         .withColumn("child", F.explode(F.sequence(F.lit(1), children)))
-                        .select("set_id", F.col("size").alias("parent"),
+                        .select("set_id", F.col("size").alias("parent"), "alike",
                                 F.xxhash64("node", at, F.substring("signature", at.cast("int"), F.lit(4)))
                                 .alias("node")))
         parts = stored(parts, f"paths-{level}")
         sizes = parts.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-        nodes = stored(parts.join(sizes, "node"), f"nodes-{level}")
-        done = (F.col("size") <= node_documents) | (F.col("size") >= F.col("parent") * ALIKE_SHARE)
+        alike = F.when(F.col("size") >= F.col("parent") * ALIKE_SHARE, F.col("alike") + 1).otherwise(0)
+        nodes = stored(parts.join(sizes, "node").withColumn("alike", alike), f"nodes-{level}")
+        done = (F.col("size") <= node_documents) | (F.col("alike") >= ALIKE_LEVELS)
         found = nodes.filter(done).select("node", "size", "set_id")
         leaves = found if leaves is None else leaves.unionByName(found)
-        members, level = nodes.filter(~done).select("set_id", "node", "size"), level + 1
+        members, level = nodes.filter(~done).select("set_id", "node", "size", "alike"), level + 1
         if members.isEmpty():
             return leaves
 
