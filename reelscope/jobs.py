@@ -446,6 +446,10 @@ def crew_degrees_of_separation(spark: SparkSession, root: str) -> DataFrame:
     return network.crew_degrees_of_separation(_cat(spark, root))
 
 
+def crew_communities(spark: SparkSession, root: str) -> DataFrame:
+    return network.crew_communities(_cat(spark, root))
+
+
 def collaboration_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return network.collaboration_pagerank(_cat(spark, root))
 

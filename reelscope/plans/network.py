@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions import list_items
+from reelscope.operators.communities import communities
 from reelscope.operators.graph import bfs_hops, connected_components, pagerank
 from reelscope.sources.catalog import Catalog
 
@@ -48,22 +49,32 @@ def crew_degrees_of_separation(cat: Catalog) -> DataFrame:
 
 
 def collaboration_links(members: DataFrame) -> DataFrame:
-    """Distinct undirected links, one row per direction, between people sharing a title.
+    """Undirected links, one row per direction, between people sharing a title: ``src, dst, weight``.
 
-    Pairs are formed inside one title's credit list, whose length is bounded
-    by the crew lists of a single row; the distinct step removes pairs repeated
-    across titles.
+    ``weight`` is the number of titles that they share. Pairs are formed inside one title's credit list, whose length is bounded
+    by the crew lists of a single row.
     """
     crews = members.groupBy("tconst").agg(F.collect_set("person").alias("crew"))
     return (crews.select(F.explode("crew").alias("src"), "crew")
                  .select("src", F.explode("crew").alias("dst"))
                  .filter(F.col("src") != F.col("dst"))
-                 .distinct())
+                 .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight")))
+
+
+def crew_communities(cat: Catalog) -> DataFrame:
+    """Groups of people who mostly work with each other: ``nconst, community, members``.
+
+    ``community`` is the lowest person key of the group. People who share no
+    title with anyone are left out.
+    """
+    found = communities(collaboration_links(_members(cat.title_crew, ("directors", "writers"))))
+    sizes = found.groupBy("community").agg(F.count(F.lit(1)).alias("members"))
+    return found.join(sizes, "community").select(F.col("node").alias("nconst"), "community", "members")
 
 
 def collaboration_pagerank(cat: Catalog, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
     """PageRank score of every crew member in the collaboration graph."""
     members = _members(cat.title_crew, ("directors", "writers"))
     nodes = members.select(F.col("person").alias("node")).distinct()
-    ranks = pagerank(nodes, collaboration_links(members), damping, tol)
+    ranks = pagerank(nodes, collaboration_links(members).select("src", "dst"), damping, tol)
     return ranks.select(F.col("node").alias("nconst"), "degree", "score")

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from reelscope import jobs
+from reelscope.operators.communities import communities
 from reelscope.operators.graph import bucketed_table
 
 
@@ -103,6 +104,78 @@ def test_pagerank_matches_power_iteration(spark, folder):
         assert abs(got[v][1] - rank[v]) < 1e-7
 
 
+def _modularity(weights, community):
+    """Of a graph with ``weights[a][b]``, an own link counting twice its weight."""
+    total = sum(sum(near.values()) for near in weights.values())
+    inside, size = defaultdict(float), defaultdict(float)
+    for a, near in weights.items():
+        for b, w in near.items():
+            size[community[a]] += w
+            inside[community[a]] += w * (community[a] == community[b])
+    return sum(inside[c] / total - (size[c] / total) ** 2 for c in size)
+
+
+def _one_by_one(weights):
+    """Communities by moving one node at a time, then whole communities, until nothing changes."""
+    home = {v: v for v in weights}
+    while True:
+        total = sum(sum(near.values()) for near in weights.values())
+        strength = {v: sum(near.values()) for v, near in weights.items()}
+        community, size, moved, any_move = {v: v for v in weights}, dict(strength), True, False
+        while moved:
+            moved = False
+            for v in sorted(weights):
+                near = defaultdict(float)
+                for u, w in weights[v].items():
+                    if u != v:
+                        near[community[u]] += w
+                own = community[v]
+                size[own] -= strength[v]
+                gains = {c: w - strength[v] * size[c] / total for c, w in near.items()}
+                gains.setdefault(own, -strength[v] * size[own] / total)
+                best = max(sorted(gains), key=gains.get)
+                if gains[best] > gains[own] + 1e-9:
+                    community[v], moved, any_move = best, True, True
+                size[community[v]] += strength[v]
+        home = {v: community[c] for v, c in home.items()}
+        if not any_move:
+            return home
+        merged = defaultdict(lambda: defaultdict(float))
+        for a, near in weights.items():
+            for b, w in near.items():
+                merged[community[a]][community[b]] += w
+        weights = merged
+
+
+def test_communities_are_as_good_as_moving_people_one_by_one(spark, folder):
+    weights = defaultdict(lambda: defaultdict(float))
+    for ds, ws in zip(_crew(folder)["directors"], _crew(folder)["writers"]):
+        people = set(_items(ds)) | set(_items(ws))
+        for a in people:
+            for b in people - {a}:
+                weights[a][b] += 1
+    rows = jobs.crew_communities(spark, folder).collect()
+    found = {r["nconst"]: r["community"] for r in rows}
+    assert len(rows) == len(found) and set(found) == set(weights)
+    assert _modularity(weights, found) >= 0.97 * _modularity(weights, _one_by_one(weights))
+    groups = defaultdict(set)
+    for person, community in found.items():
+        groups[community].add(person)
+    assert all(r["members"] == len(groups[r["community"]]) for r in rows)
+    for community, people in groups.items():
+        assert community == min(people)
+        reached, todo = {community}, [community]
+        while todo:
+            new = (set(weights[todo.pop()]) & people) - reached
+            reached |= new
+            todo += new
+        assert reached == people
+
+
+def test_no_links_make_no_communities(spark):
+    assert communities(spark.createDataFrame([], "src string, dst string, weight bigint")).count() == 0
+
+
 def test_joins_leave_bucketed_links_in_place(spark):
     links = spark.createDataFrame([("a", "b"), ("b", "a")], "node string, dst string")
     ranks = spark.createDataFrame([("a", 0.5), ("b", 0.5)], "node string, score double")
