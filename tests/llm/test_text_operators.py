@@ -212,3 +212,12 @@ def test_round_trip_of_both_ways_to_encode(spark):
         assert (sorted((str(r.doc_id), r.text) for r in decoded.collect())
                 == sorted((str(i), t or "") for i, t in odd_texts()))
     assert piece_encoding.encoded_texts(docs.limit(0), model).count() == 0
+
+
+def test_long_texts_are_encoded_in_little_memory_with_many_words(spark):
+    model = piece_encoding.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    text = " ".join(f"word{i}" for i in range(40_000))
+    docs = documents(spark, [(1, text), (2, "short"), (2, "short"), (None, None)])
+    few, many = (sorted((str(r.doc_id), r.ids) for r in piece_encoding.encoded_texts(docs, model, limit).collect())
+                 for limit in (piece_encoding.BROADCAST_BYTES, 0))
+    assert few == many and len(few) == 4
