@@ -21,6 +21,8 @@ from reelscope.plans.series import best_rating_per_title
 from reelscope.session import publish, reliable_checkpoint
 
 FEED_COLUMNS = ["eventId", "tconst", "averageRating", "numVotes", "snapshotAt", "receivedAt"]
+# A task that sorts so many events takes about 300 MB.
+EVENTS_PER_TASK = 500_000
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -38,15 +40,23 @@ def _is_late(arrival: str, grace_days: int) -> Column:
     return waited >= F.lit((grace_days + 1) * 86_400_000_000)
 
 
-def dedup_feed(feed: DataFrame) -> DataFrame:
+def _tasks(feed: DataFrame) -> int:
+    """So many tasks that none gets too many events to sort in memory, and no core is idle."""
+    return max(feed.count() // EVENTS_PER_TASK + 1, feed.sparkSession.sparkContext.defaultParallelism)
+
+
+def dedup_feed(feed: DataFrame, tasks: int | None = None) -> DataFrame:
     """One row per event: the copy that arrived first, with its values as stored.
 
     Exact redeliveries are first collapsed by a hash aggregate on all values;
     the remaining variants of an event (rare) are then resolved by earliest
-    arrival with ``min_by``. Both aggregates use one shuffle by event.
+    arrival with ``min_by``. Both aggregates use one shuffle by event, into
+    ``tasks`` parts. By default the feed is counted first to see how many it needs;
+    0 leaves the number to Spark, for a feed that should not be read twice.
     """
+    tasks = _tasks(feed) if tasks is None else tasks
     values = [c for c in FEED_COLUMNS if c != "receivedAt"]
-    collapsed = feed.repartition("eventId").groupBy(*values).agg(F.min("receivedAt").alias("receivedAt"))
+    collapsed = feed.repartition(*([tasks] if tasks else []), "eventId").groupBy(*values).agg(F.min("receivedAt").alias("receivedAt"))
     payload = F.struct(*[F.col(c) for c in FEED_COLUMNS if c != "eventId"])
     return (collapsed.groupBy("eventId")
                      .agg(F.min_by(payload, "receivedAt").alias("_r"))
@@ -61,10 +71,14 @@ def latest_feed_event(events: DataFrame) -> DataFrame:
                          ["eventId", "averageRating", "numVotes", "snapshotAt", "receivedAt"])
 
 
-def ratings_daily_close(feed: DataFrame) -> DataFrame:
-    """Per title and UTC snapshot day, the last snapshot received for that day."""
-    events = dedup_feed(feed).withColumn("day", utc_day("snapshotAt"))
-    return (events.groupBy("tconst", "day")
+def ratings_daily_close(feed: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per title and UTC snapshot day, the last snapshot received for that day.
+
+    ``tasks`` is as in ``dedup_feed``.
+    """
+    tasks = _tasks(feed) if tasks is None else tasks
+    events = dedup_feed(feed, tasks).withColumn("day", utc_day("snapshotAt"))
+    return (events.repartition(*([tasks] if tasks else []), "tconst", "day").groupBy("tconst", "day")
             .agg(F.max_by(F.struct("averageRating", "numVotes"),
                           F.struct("receivedAt", "eventId")).alias("_c"),
                  F.count(F.lit(1)).alias("snapshots"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelscope.plans import feed
 from tests.catalog_builder import catalog
@@ -76,3 +77,15 @@ def test_current_ratings_upsert(spark, events):
            for r in feed.ratings_current(cat, events).collect()}
     assert got == {"ttX": (7.0, 20, "feed"), "ttY": (8.0, 100, "feed"),
                    "ttZ": (3.5, 1, "feed"), "ttW": (9.0, None, "base")}
+
+
+def test_a_task_gets_a_bounded_part_of_a_large_feed(spark, monkeypatch):
+    monkeypatch.setattr(feed, "EVENTS_PER_TASK", 20)
+    at = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    events = spark.range(2000).select(
+        F.col("id").alias("eventId"), F.concat(F.lit("tt"), F.col("id") % 500).alias("tconst"), F.lit(7.0).alias("averageRating"),
+        F.col("id").alias("numVotes"), F.lit(at).alias("snapshotAt"), F.lit(at).alias("receivedAt"))
+    for result, rows in ((feed.dedup_feed(events), 2000), (feed.ratings_daily_close(events), 500)):
+        parts = result.groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in parts) == rows
+        assert len(parts) > 50
