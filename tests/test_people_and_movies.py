@@ -129,3 +129,10 @@ def test_subset_keeps_works_whole(spark, data_root):
     crew = {x for r in small.title_crew.collect() for v in (r.directors, r.writers) if v for x in v.split(",")}
     assert {r.nconst for r in small.name_basics.collect()} == {r.nconst for r in cat.name_basics.collect()} & crew
     assert listed.count() == sum(t.count() for t in small.tables().values()) + rating_feed(spark, root).count()
+
+
+def test_similar_movies_are_compared_in_their_lists(spark):
+    """Joining the values of both movies to each pair would shuffle them with every pair."""
+    cat = catalog(spark, title_basics=[{"tconst": f"t{i}", "titleType": "movie"} for i in range(4)])
+    plan = similar.similar_titles(cat)._jdf.queryExecution().executedPlan().toString()
+    assert "HashJoin" not in plan and "SortMergeJoin" not in plan, plan
