@@ -90,3 +90,13 @@ def test_a_task_gets_a_bounded_part_of_a_large_feed(spark, monkeypatch):
         parts = result.groupBy(F.spark_partition_id()).count().collect()
         assert sum(r["count"] for r in parts) == rows
         assert len(parts) > 50
+
+
+@pytest.mark.parametrize("query", [
+    pytest.param(feed.vote_velocity_top, id="vote_velocity_top"),
+])
+def test_feed_queries_deal_events_into_bounded_parts(spark, events, monkeypatch, query):
+    monkeypatch.setattr(feed, "EVENTS_PER_TASK", 1)
+    tasks = max(events.count() + 1, spark.sparkContext.defaultParallelism)
+    plan = query(events)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"hashpartitioning\(eventId#\d+L?, {tasks}\), REPARTITION_BY_NUM", plan), plan
