@@ -99,6 +99,7 @@ def test_a_task_gets_a_bounded_part_of_a_large_feed(spark, monkeypatch):
     pytest.param(lambda e: feed.latest_feed_event(feed.dedup_feed(e)), id="ratings_current_upsert"),
     pytest.param(feed.ratings_daily_close, id="ratings_daily_close"),
     pytest.param(feed.dedup_feed, id="ratings_feed_dedup"),
+    pytest.param(feed.ratings_late_arrivals, id="ratings_late_arrivals"),
 ])
 def test_feed_queries_deal_events_into_bounded_parts(spark, events, monkeypatch, query):
     monkeypatch.setattr(feed, "EVENTS_PER_TASK", 1)
