@@ -221,3 +221,16 @@ def test_long_texts_are_encoded_in_little_memory_with_many_words(spark):
     few, many = (sorted((str(r.doc_id), r.ids) for r in piece_encoding.encoded_texts(docs, model, limit).collect())
                  for limit in (piece_encoding.BROADCAST_BYTES, 0))
     assert few == many and len(few) == 4
+
+
+def test_edges_of_words_are_not_collected_into_rows(spark):
+    """Paths of many words are found together, and equal those of the loop for long words."""
+    pieces = {"a": -1.0, "b": -1.5, "ab": -2.5, "abc": -4.0, "bc": -1.0, " ": -1.0, " a": -2.0, "é": -2.0}
+    model = piece_encoding.PieceModel([*pieces], [*pieces.values()], byte_zero=len(pieces))
+    texts = ["a", "ab", " abc", "ababab", "x", "é日", "\U0001f600abc\x00", "bc" * 40, "abcx" * 20]
+    rows = spark.createDataFrame([*enumerate(texts)], "word_id bigint, word string")
+    found = piece_encoding.encoded_words(rows, model)
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    known = [(p, i, s) for i, (p, s) in enumerate(pieces.items())]
+    by_loop = piece_encoding._long_words(rows, known, 3, min(pieces.values()) - piece_encoding.UNKNOWN_PENALTY, len(pieces))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, by_loop.collect()))
