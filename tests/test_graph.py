@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 
 from reelscope import jobs
+from reelscope.operators import graph
 from reelscope.operators.communities import communities
-from reelscope.operators.graph import bucketed_table
+from reelscope.operators.graph import bfs_hops, bucketed_table
 
 
 def _crew(folder: str) -> pd.DataFrame:
@@ -185,3 +186,18 @@ def test_joins_leave_bucketed_links_in_place(spark):
     assert plan.count("Exchange hashpartitioning") == 1
     assert joined.count() == 2
     spark.sql(f"DROP TABLE {table}")
+
+
+@pytest.fixture
+def saved_by(monkeypatch):
+    """The keys by which tables were saved so that joins leave them in place."""
+    keys, save = [], graph.bucketed_table
+    monkeypatch.setattr(graph, "bucketed_table", lambda df, key, buckets: keys.append(key) or save(df, key, buckets))
+    return keys
+
+
+def test_hops_leave_memberships_in_place(spark, saved_by):
+    members = spark.createDataFrame([("ab", "a"), ("ab", "b"), ("bc", "b"), ("bc", "c"), ("abc", "c"), ("d", "d")], "group string, node string")
+    found = bfs_hops(members, spark.createDataFrame([("a",)], "node string"))
+    assert {tuple(r) for r in found.collect()} == {("a", 0), ("b", 1), ("c", 2)}
+    assert saved_by == ["n", "g"]
