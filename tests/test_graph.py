@@ -11,7 +11,7 @@ import pytest
 from reelscope import jobs
 from reelscope.operators import graph
 from reelscope.operators.communities import communities
-from reelscope.operators.graph import bfs_hops, bucketed_table
+from reelscope.operators.graph import bfs_hops, bucketed_table, pagerank
 
 
 def _crew(folder: str) -> pd.DataFrame:
@@ -201,3 +201,19 @@ def test_hops_leave_memberships_in_place(spark, saved_by):
     found = bfs_hops(members, spark.createDataFrame([("a",)], "node string"))
     assert {tuple(r) for r in found.collect()} == {("a", 0), ("b", 1), ("c", 2)}
     assert saved_by == ["n", "g"]
+
+
+def test_pagerank_needs_few_rounds(spark, saved_by):
+    ends = [("hub", str(i)) for i in range(5)] + [("0", "1")]
+    nodes = spark.createDataFrame([("hub",), ("alone",), *[(str(i),) for i in range(5)]], "node string")
+    found = {r["node"]: r["score"] for r in pagerank(nodes, spark.createDataFrame(ends + [(b, a) for a, b in ends], "src string, dst string")).collect()}
+    near = defaultdict(list)
+    for a, b in ends:
+        near[a].append(b)
+        near[b].append(a)
+    for v, score in found.items():
+        plain = 0.15 / 7 + 0.85 * (sum(found[u] / len(near[u]) for u in near[v]) + found["alone"] / 7)
+        assert abs(score - plain) <= 1e-9
+    assert abs(sum(found.values()) - 1) < 1e-9
+    # Plain steps need over 100 rounds here: the errors of a star shrink by 15% a round.
+    assert 2 < len(saved_by) < 50
