@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.operators.graph import connected_components
+from reelscope.operators.graph import bucketed, linked_components
 from reelscope.session import scratch_path
 
 # A graph is settled when so many rounds together raise modularity by less than this share of it.
@@ -19,6 +19,8 @@ PATIENCE = 2
 SETTLED_SHARE = 0.01
 # The search ends when a smaller graph raises modularity by less than this share of it.
 LEAST_SHARE = 0.001
+# A task handles about so many links.
+LINKS_PER_TASK = 500_000
 
 
 def _save(df: DataFrame) -> DataFrame:
@@ -32,32 +34,40 @@ def _save(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _tasks(links: DataFrame) -> int:
+    """So many parts that none gets too many links, and no core is idle."""
+    return max(links.count() // LINKS_PER_TASK + 1, links.sparkSession.sparkContext.defaultParallelism)
+
+
 def _settled(nodes: DataFrame, links: DataFrame, total: float, level: int) -> tuple[DataFrame, float]:
     """Move the ``nodes`` (``node, strength, inner``) until it no longer pays: ``node, community``, modularity.
 
     ``inner`` is the weight inside a node that stands for a community, and
     ``total`` the strength of all nodes together.
     """
+    tasks = _tasks(links)
     # A link of no weight to itself lets every node weigh its own community.
-    near = _save(links.unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"),
-                                                F.lit(0.0).alias("weight"))))
-    state = _save(nodes.withColumn("community", F.col("node")))
+    near = links.unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("weight")))
+    # What stays the same is kept by node, so a round moves the links just once: to the nodes that choose.
+    near = bucketed(near.repartition(tasks, "dst").groupBy(F.col("dst").alias("node"))
+                        .agg(F.collect_list(F.struct(F.col("src").alias("node"), "weight")).alias("near")), "node", tasks)
+    state = bucketed(nodes.withColumn("community", F.col("node")), "node", tasks)
     best, history = None, []
     while True:
         coin = F.pmod(F.xxhash64("node", F.lit(level), F.lit(len(history))), F.lit(2)) == 0
         sizes = state.groupBy("community").agg(F.sum("strength").alias("size"))
-        target = state.join(sizes, "community").select(F.col("node").alias("dst"), "community")
-        choices = (near.join(target, "dst").groupBy("src", "community").agg(F.sum("weight").alias("weight"))
-                       .join(sizes, "community").withColumnRenamed("src", "node").withColumnRenamed("community", "choice")
-                       .join(state, "node"))
+        target = state.join(sizes, "community").select("node", F.col("community").alias("choice"), "size")
+        choices = (near.join(target, "node").select(F.explode("near").alias("near"), "choice", "size")
+                       .select("near.*", "choice", "size").repartition(tasks, "node").groupBy("node", "choice")
+                       .agg(F.sum("weight").alias("weight"), F.first("size").alias("size")).join(state, "node"))
         own = F.col("choice") == F.col("community")
         others = F.col("size") - F.when(own, F.col("strength")).otherwise(0.0)
         gain = F.col("weight") - F.col("strength") * others / total
-        step = _save(choices.withColumn("gain", gain).groupBy("node").agg(
+        step = bucketed(choices.withColumn("gain", gain).groupBy("node").agg(
             F.first("strength").alias("strength"), F.first("inner").alias("inner"), F.first("community").alias("community"),
             F.max(F.when(own, F.col("gain"))).alias("stay"), F.max(F.when(own, F.col("weight"))).alias("inside"),
             F.max(F.when(own, F.col("size"))).alias("size"),
-            F.max(F.when(~own, F.struct("gain", "choice"))).alias("move")))
+            F.max(F.when(~own, F.struct("gain", "choice"))).alias("move")), "node", tasks)
         modularity = step.agg(F.sum((F.col("inside") + F.col("inner")) / total
                                     - F.col("strength") * F.col("size") / total**2)).first()[0]
         if not history or modularity > max(history):
@@ -102,8 +112,7 @@ def communities(links: DataFrame) -> DataFrame:
                                    (F.col("inner") + F.coalesce("weight", F.lit(0.0))).alias("inner")))
         between = ends.filter("a != b").select(F.col("a").alias("src"), F.col("b").alias("dst"), "weight")
     # A node that moved away may have been the only bridge between two parts of a community.
-    kept = (links.filter("src < dst").join(home.select(F.col("node").alias("src"), F.col("part").alias("a")), "src")
+    kept = (links.join(home.select(F.col("node").alias("src"), F.col("part").alias("a")), "src")
                  .join(home.select(F.col("node").alias("dst"), F.col("part").alias("b")), "dst").filter("a = b"))
-    ends = kept.select(F.struct("src", "dst").alias("group"), F.explode(F.array("src", "dst")).alias("node"))
-    joined = connected_components(ends)
+    joined = linked_components(kept, _tasks(links))
     return home.join(joined, "node", "left").select("node", F.coalesce("component", "node").alias("community"))

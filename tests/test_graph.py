@@ -11,7 +11,7 @@ import pytest
 from reelscope import jobs
 from reelscope.operators import graph
 from reelscope.operators.communities import communities
-from reelscope.operators.graph import bfs_hops, bucketed_table, pagerank
+from reelscope.operators.graph import bfs_hops, bucketed_table, linked_components, pagerank
 
 
 def _crew(folder: str) -> pd.DataFrame:
@@ -217,3 +217,10 @@ def test_pagerank_needs_few_rounds(spark, saved_by):
     assert abs(sum(found.values()) - 1) < 1e-9
     # Plain steps need over 100 rounds here: the errors of a star shrink by 15% a round.
     assert 2 < len(saved_by) < 50
+
+
+def test_linked_components_find_the_lowest_node(spark):
+    ends = [(f"{i:02d}", f"{i + 1:02d}") for i in range(20) if i != 9]
+    links = spark.createDataFrame(ends + [(b, a) for a, b in ends], "src string, dst string")
+    found = {r["node"]: r["component"] for r in linked_components(links, 4).collect()}
+    assert found == {f"{i:02d}": "00" if i < 10 else "10" for i in range(21)}
